@@ -118,11 +118,16 @@ class Weights:
     ``counts`` wherever several tables depend on it.
     """
 
-    def __init__(self, terms: DataFrame):
+    def __init__(self, terms: DataFrame | None, counts: DataFrame | None = None):
         self.terms = terms
-        self.counts = term_counts(terms)
+        self.counts = term_counts(terms) if counts is None else counts
         self.totals = doc_totals(self.counts)
         self.size = corpus_size(self.totals)
         self.tf = tf(self.counts)
         self.idf = idf(self.tf, self.size)
         self.tfidf = tfidf(self.tf, self.idf)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "Weights":
+        """Weights of a corpus given directly as ``(term, doc_id, f)`` counts."""
+        return cls(None, counts=counts)
