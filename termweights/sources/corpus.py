@@ -25,12 +25,11 @@ def landed_corpus(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Corpus rows of a landed-lines table: ``(doc_id, line, *keep)``.
 
     Rows of hidden or temporary files are dropped; every other row is kept,
-    repeats and null lines included.
+    repeats and null lines included. Works on streaming DataFrames too.
     """
     name = base_name("file_path")
-    return spread(
-        landed.where(~is_hidden_name(name)).select(name.alias("doc_id"), "line", *keep)
-    )
+    rows = landed.where(~is_hidden_name(name)).select(name.alias("doc_id"), "line", *keep)
+    return rows if rows.isStreaming else spread(rows)
 
 
 def skipped_rows(landed: DataFrame) -> DataFrame:
