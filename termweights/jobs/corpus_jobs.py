@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from termweights.jobs import tables
 from termweights.jobs.oracle import BASE_NAME_SQL, CORPUS_CTES, STOPWORDS_SQL
 from termweights.operators import profiles, ranking, search, text, weights
+from termweights.session import spread
 
 
 def read_corpus(spark: SparkSession, base: str) -> DataFrame:
@@ -374,6 +375,56 @@ SELECT doc_id, list(term ORDER BY term) AS terms, list(tfidf ORDER BY term) AS w
 FROM tfidf GROUP BY doc_id"""
 
 
+def _document_weights(spark: SparkSession, base: str, by_document: bool = True) -> weights.Weights:
+    """Weights of the ``documents`` table.
+
+    The table holds one bounded row per unique document id, so hash-partitioning
+    on it cannot skew, and counts, totals and top-n then need no further
+    shuffle. Plans that branch (tf, idf and tfidf read the counts several
+    times) spread rows round-robin instead, so that the counts' own shuffle
+    exists and every branch reuses it.
+    """
+    docs = tables.table(spark, base, "documents").select("doc_id", "text")
+    docs = spread(docs, key="doc_id") if by_document else spread(docs)
+    return weights.Weights(text.analyze(docs, text="text"))
+
+
+def documents_term_counts(spark: SparkSession, base: str) -> DataFrame:
+    """``(term, doc_id, f)`` over the ``documents`` table (one row per document, BIGINT ids)."""
+    return _document_weights(spark, base).counts
+
+
+DOCUMENTS_CTES = f"""
+WITH tokens AS (
+  SELECT doc_id, unnest(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[a-z0-9]+')) AS term
+  FROM documents),
+counts AS (SELECT term, doc_id, count(*) AS f FROM tokens WHERE term NOT IN ({STOPWORDS_SQL}) GROUP BY term, doc_id),
+totals AS (SELECT doc_id, CAST(sum(f) AS BIGINT) AS total FROM counts GROUP BY doc_id),
+tf AS (SELECT term, doc_id, CAST(f AS DOUBLE) / total AS tf FROM counts JOIN totals USING (doc_id)),
+idf AS (SELECT term, ln((SELECT count(*) FROM totals) / sum(tf)) AS idf FROM tf GROUP BY term)
+"""
+
+DOCUMENTS_TERM_COUNTS_SQL = DOCUMENTS_CTES + "SELECT term, doc_id, f FROM counts"
+
+
+def documents_top_terms(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """``(doc_id, rank, term, f)``: top-n terms by count of every row of ``documents``."""
+    return ranking.top_terms(_document_weights(spark, base).counts, n)
+
+
+DOCUMENTS_TOP_TERMS_SQL = DOCUMENTS_CTES + """
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY f DESC, term) AS BIGINT) AS rank, term, f
+FROM counts QUALIFY rank <= 5"""
+
+
+def documents_tfidf(spark: SparkSession, base: str) -> DataFrame:
+    """``(doc_id, term, tfidf)`` over the ``documents`` table."""
+    return _document_weights(spark, base, by_document=False).tfidf
+
+
+DOCUMENTS_TFIDF_SQL = DOCUMENTS_CTES + "SELECT doc_id, term, tf * idf AS tfidf FROM tf JOIN idf USING (term)"
+
+
 def rank_docs_for_query(spark: SparkSession, base: str, query: str | None = None, k: int = 10) -> DataFrame:
     """``(rank, doc_id, score, matched)``: documents ranked for a free-text query.
 

@@ -19,11 +19,17 @@ def tokenize(docs: DataFrame, text: str = "line", doc_id: str = "doc_id", keep:
     """One row per token occurrence: ``(doc_id, term, *keep)``.
 
     Text is lowercased, then split into maximal runs of ASCII ``a-z0-9``.
-    Null text gives no rows.
+    Null text gives no rows, and rows without a document id belong to no
+    document.
+
+    The explicit not-null filters match the ones the optimizer infers for
+    joins on ``term`` and ``doc_id``, so every branch of a plan that reuses
+    these tokens has the same canonical form and Spark computes them once.
     """
-    return docs.select(
+    tokens = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc_id"), *keep, F.explode(token_array(text)).alias("term")
     )
+    return tokens.where(F.col("term").isNotNull())
 
 
 def remove_stopwords(tokens: DataFrame, stopwords: Iterable[str] | DataFrame = DEFAULT_STOPWORDS) -> DataFrame:

@@ -25,8 +25,12 @@ def doc_totals(counts: DataFrame) -> DataFrame:
 
 
 def corpus_size(totals: DataFrame) -> DataFrame:
-    """One row ``(n_docs)``: documents with at least one term."""
-    return totals.agg(F.count(F.lit(1)).alias("n_docs"))
+    """One row ``(n_docs)``: documents with at least one term.
+
+    Reading ``total`` keeps the count column alive in the plan, so this branch
+    shares the shuffle of the counts with tf instead of tokenizing again.
+    """
+    return totals.where(F.col("total") > 0).agg(F.count(F.lit(1)).alias("n_docs"))
 
 
 def tf(counts: DataFrame, totals: DataFrame | None = None, keep_f: bool = False) -> DataFrame:

@@ -30,15 +30,20 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/termweights/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
+def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
 
     A table stored as one large row group is read by one task; spreading its
     rows lets tokenizing run on every core. Large inputs already arrive in many
     splits and are left alone, so this never adds a shuffle at scale.
+
+    Rows go round-robin by default, which is safe whatever the skew. With
+    ``key`` (only for tables holding one bounded row per unique key, such as
+    one row per document) rows are hash-partitioned on it instead, so later
+    aggregates and windows on that key need no further shuffle.
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+        return df.repartition(want, key) if key else df.repartition(want)
     return df

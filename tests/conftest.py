@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("corpus_lines", "stage_lines", "doc_topics", "stopword_sets")
+TABLES = ("corpus_lines", "stage_lines", "doc_topics", "stopword_sets", "documents")
 
 
 def data_dir(name: str) -> str:
