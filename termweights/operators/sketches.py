@@ -9,12 +9,18 @@ summaries built per partition over Arrow batches and merged by summing.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Task functions of this module travel to executors by value, so executors
+# need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 IDF_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 

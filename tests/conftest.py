@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 import tempfile
 
 import duckdb
@@ -21,6 +22,12 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="termweights-tests-")
+    # Start Spark away from the checkout: Python workers must never rely on
+    # finding this package in their working directory.
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if repo not in sys.path:
+        sys.path.insert(0, repo)
+    os.chdir(scratch)
     session = (
         SparkSession.builder.master("local[4]")
         .appName("termweights-tests")
