@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termweights.functions.text import DEFAULT_STOPWORDS, non_ascii_count, token_array
 from termweights.operators.ranking import top_per_group
-from termweights.operators.weights import Weights, idf_from_sums, term_counts, tf
+from termweights.operators.weights import Weights, doc_totals, idf_from_sums, term_counts, tf
 
 
 def line_stats(corpus: DataFrame, stopwords: Iterable[str] = DEFAULT_STOPWORDS) -> DataFrame:
@@ -92,7 +92,11 @@ def corpus_summary(corpus: DataFrame, w: Weights) -> DataFrame:
         F.coalesce(F.sum("n_terms"), F.lit(0)).cast("bigint").alias("n_terms"),
     )
     docs_read = corpus.select("doc_id").distinct().agg(F.count(F.lit(1)).alias("n_docs_read"))
-    vocabulary = w.counts.select("term").distinct().agg(F.count(F.lit(1)).alias("vocabulary"))
+    # Grouping the counts (not a bare distinct) keeps this branch on the shared counts shuffle.
+    vocabulary = (
+        w.counts.groupBy("term").agg(F.sum("f").alias("occurrences")).where(F.col("occurrences") > 0)
+        .agg(F.count(F.lit(1)).alias("vocabulary"))
+    )
     return (
         rows.crossJoin(docs_read).crossJoin(w.size).crossJoin(vocabulary)
         .select("n_rows", "n_docs_read", "n_docs", "n_tokens", "n_terms", "vocabulary")
@@ -176,9 +180,9 @@ def idf_per_folder(folder_terms: DataFrame) -> DataFrame:
     counts = term_counts(keyed.withColumnRenamed("key", "doc_id"))
     tf_table = tf(counts).select(F.col("doc_id.folder").alias("folder"), "term", "tf")
     n_docs = (
-        counts.select(F.col("doc_id.folder").alias("folder"), F.col("doc_id.doc_id").alias("doc"))
-        .distinct()
-        .groupBy("folder")
+        doc_totals(counts)
+        .where(F.col("total") > 0)
+        .groupBy(F.col("doc_id.folder").alias("folder"))
         .agg(F.count(F.lit(1)).alias("n_docs"))
     )
     sums = tf_table.groupBy("folder", "term").agg(F.sum("tf").alias("tf_sum"))

@@ -42,14 +42,18 @@ def misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.D
     """Misra-Gries summary of the ``term`` column of a partition, at most ``capacity`` counters.
 
     Each estimate undercounts by at most (rows of the partition) / (capacity + 1).
+    A last row with a null term carries the partition's number of rows.
     """
     summary = pd.Series(dtype="int64")
+    seen = 0
     for batch in batches:
+        seen += len(batch)
         summary = summary.add(batch["term"].value_counts(), fill_value=0).astype("int64")
         if len(summary) > capacity:
             cut = summary.nlargest(capacity + 1).iloc[-1]
             summary = summary[summary > cut] - cut
     yield pd.DataFrame({"term": summary.index.astype(str), "count_est": summary.values.astype("int64")})
+    yield pd.DataFrame({"term": pd.Series([None], dtype=object), "count_est": [seen]})
 
 
 def heavy_terms(terms: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
@@ -65,9 +69,10 @@ def heavy_terms(terms: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> Da
         lambda it: misra_gries(it, capacity), "term string, count_est long"
     )
     merged = summaries.groupBy("term").agg(F.sum("count_est").cast("bigint").alias("count_est"))
-    total = terms.agg(F.count(F.lit(1)).alias("m"))
+    total = merged.where(F.col("term").isNull()).select(F.col("count_est").alias("m"))
     return (
-        merged.crossJoin(total)
+        merged.where(F.col("term").isNotNull())
+        .crossJoin(total)
         .where(F.col("count_est") >= (phi - eps) * F.col("m"))
         .select("term", "count_est")
     )
