@@ -52,16 +52,20 @@ def is_hidden_name(name: Column | str) -> Column:
     return col.startswith("_") | col.startswith(".")
 
 
+# Characters U+0000 to U+0020: what Java's String.trim strips from both ends.
+CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
+
+
 def strip_control(text: Column | str) -> Column:
     """Strip leading and trailing characters up to U+0020, as Java's ``String.trim``."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(col, F.lit(CONTROL_CHARS))
 
 
 def tab_fields(text: Column | str) -> Column:
     """Split on tabs and drop trailing empty fields, as Java's ``String.split``."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.split(F.regexp_replace(col, r"\t+$", ""), "\t", -1)
+    return F.split(F.rtrim(col, F.lit("\t")), "\t", -1)
 
 
 def non_ascii_count(text: Column | str) -> Column:
