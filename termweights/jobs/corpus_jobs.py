@@ -364,6 +364,11 @@ INVERTED_INDEX_SQL = CORPUS_CTES + """
 SELECT term, count(*) AS df, list_sort(list(doc_id)) AS doc_ids FROM counts GROUP BY term"""
 
 
+def inverted_index_blocks(spark: SparkSession, base: str, block_length: int = 1000) -> DataFrame:
+    """``(term, df, bucket, piece, n_postings, doc_ids)``: every term's postings in blocks of bounded length."""
+    return profiles.inverted_index_blocks(tables.weights(spark, base).counts, block_length)
+
+
 def tfidf_sparse_vectors(spark: SparkSession, base: str) -> DataFrame:
     """``(doc_id, terms, weights, norm)``: each document's tfidf as a sparse vector row."""
     return profiles.sparse_vectors(tables.weights(spark, base).tfidf)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweights.functions.text import DEFAULT_STOPWORDS, non_ascii_count, token_array
@@ -163,6 +163,31 @@ def inverted_index(counts: DataFrame) -> DataFrame:
     )
 
 
+def inverted_index_blocks(counts: DataFrame, block_length: int = 1000) -> DataFrame:
+    """``(term, df, bucket, piece, n_postings, doc_ids)``: posting lists cut into blocks of at most ``block_length``.
+
+    A term in ``df`` documents gets ``ceil(df / block_length)`` hash buckets of
+    its document ids; a bucket that comes out longer than ``block_length`` is
+    cut into pieces by its sorted ids. Buckets are keyed by ``(term, bucket)``,
+    so even a term found in most documents is spread over many tasks and never
+    gathered into one row or one task. Every posting lands in exactly one block.
+    """
+    postings = counts.select("term", "doc_id")
+    sizes = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    bucketed = postings.join(sizes, "term").withColumn(
+        "bucket", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("df") / F.lit(block_length))).cast("long")
+    )
+    ordered = Window.partitionBy("term", "bucket").orderBy("doc_id")
+    pieces = bucketed.withColumn(
+        "piece", F.floor((F.row_number().over(ordered) - 1) / F.lit(block_length)).cast("long")
+    )
+    return pieces.groupBy("term", "bucket", "piece").agg(
+        F.first("df").alias("df"),
+        F.count(F.lit(1)).alias("n_postings"),
+        F.array_sort(F.collect_list("doc_id")).alias("doc_ids"),
+    ).select("term", "df", "bucket", "piece", "n_postings", "doc_ids")
+
+
 def top_terms_per_folder(folder_terms: DataFrame, k: int = 10) -> DataFrame:
     """``(folder, rank, term, n)``: each folder's ``k`` most frequent terms."""
     per_folder = folder_terms.groupBy("folder", "term").agg(F.count(F.lit(1)).alias("n"))

@@ -53,3 +53,22 @@ def test_job_matches_sql(spark, folder, name, job, sql):
     have = rows_of(got)
     assert len(have) == len(want)
     assert have == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("block_length", [1, 3, 1000])
+def test_posting_blocks_cover_each_posting_once(spark, folder, block_length):
+    base = data_dir(folder)
+    want = {term: (df, list(ids)) for term, df, ids in duck_rows(base, cj.INVERTED_INDEX_SQL)}
+    have = {}
+    for r in cj.inverted_index_blocks(spark, base, block_length).collect():
+        assert 1 <= r.n_postings == len(r.doc_ids) <= block_length
+        assert r.doc_ids == sorted(r.doc_ids)
+        assert 0 <= r.bucket < -(-r.df // block_length)
+        have.setdefault(r.term, []).append(r)
+    assert set(have) == set(want)
+    for term, blocks in have.items():
+        df, ids = want[term]
+        assert {b.df for b in blocks} == {df}
+        assert sorted(i for b in blocks for i in b.doc_ids) == ids
+        assert len({(b.bucket, b.piece) for b in blocks}) == len(blocks)
