@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import exact_dedup, packing, simhash
-from termweights.llm.tables import parked, table
+from termweights.llm import exact_dedup, packing, quality, simhash, toxicity
+from termweights.llm.tables import fold, parked, table
 
 END_OF_DOCUMENT = 2
 
@@ -45,3 +45,34 @@ def pack_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")
     )
     return packing.pack(lengths)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The toxicity model of the labelled documents, without the fifth held out to measure it."""
+    return toxicity.fit(docs, labels.where(fold("doc_id", 5) != 0).select("doc_id", F.col("toxic").alias("label")))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and the labelled documents nearest to it."""
+    docs = table(spark, folder, "documents")
+    model = toxicity_model(docs, table(spark, folder, "labels"))
+    scored = docs.select("doc_id", model.scorer()(F.col("text")).alias("found"))
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "found.score",
+        (F.col("found.score") >= toxicity.TOXIC).cast("int").alias("predicted"), "found.nearest",
+    )
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality model of the labelled documents, without the fourth held out to measure it."""
+    return quality.fit(docs, labels.where(fold("doc_id", 4) != 2).select("doc_id", F.col("quality").alias("label")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality."""
+    docs = table(spark, folder, "documents")
+    model = quality_model(docs, table(spark, folder, "labels"))
+    scored = docs.select("doc_id", model.scorer()(F.col("text")).alias("score"))
+    return scored.select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= quality.PASS).cast("int").alias("predicted")
+    )

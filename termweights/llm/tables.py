@@ -29,3 +29,11 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     """The fold, from 0 to ``folds - 1``, that a document's id falls in."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.crc32(column.cast("string")) % folds
+
+
+def sampled(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
+    """About ``size`` rows at most, chosen by a hash of ``key``: the same ones each time."""
+    n = rows.count()
+    if n <= size:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(size / n * (1 << 30)))
