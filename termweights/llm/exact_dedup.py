@@ -16,6 +16,9 @@ adaptive execution can split.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +26,31 @@ from termweights.llm.tables import parked
 from termweights.session import fresh_dir
 from termweights.streaming.batch_log import BatchLog
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Keyed state on local disk, with small files for small states.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+#: Size in 64-bit words of the filter that keeps unrepeated texts out of the comparison.
+FILTER_WORDS = 1 << 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time of a block; earlier values come back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def normalised(text: str | Column) -> Column:
     """The text with A to Z in lower case; null counts as empty."""
     return F.translate(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit("")), UPPER, LOWER)
@@ -61,22 +84,30 @@ def stream_digests(spark: SparkSession, source: str, schema, state_dir: str) ->
         .groupBy("digest").agg(F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("copies"))
         .select("digest", "keep.*", "copies")
     )
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
+    with settings(spark, STATE_STORE):
         query = (
             state.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(availableNow=True).foreachBatch(log.write).start()
         )
         query.awaitTermination()
-    finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
     kind = schema["doc_id"].dataType.simpleString()
     changes = log.read(f"digest string, doc_id {kind}, locator bigint, copies bigint")
     newest = F.max_by(F.struct("doc_id", "locator", "copies"), "batch_id").alias("newest")
     return changes.groupBy("digest").agg(newest).select("digest", "newest.*")
 
 
+def maybe_among(rows: DataFrame, keys: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``; none that is in it gets lost.
+
+    The keys are marked in a bit table of ``words`` rows at most, small enough
+    to broadcast whatever the number of keys.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(64 * words))
+    word, bit = F.shiftright(slot, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))")
+    table = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(table), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def deduplicate(landed: DataFrame, state_dir: str | None = None, text: str = "text") -> DataFrame:
     """``(locator, doc_id, digest, keep_id, group_size, kept)``: one row for each row of ``landed``.
 
@@ -92,7 +123,9 @@ def deduplicate(landed: DataFrame, state_dir: str | None = None, text: str = "te
     state = stream_digests(spark, source, narrow.schema, state_dir or fresh_dir(spark, "digest-state"))
     hits = state.where("copies > 1")
 
-    content = landed.select("locator", "doc_id", "digest", normalised(F.col("row")[text]).alias("content"))
+    content = maybe_among(landed, hits, "digest").select(
+        "locator", "doc_id", "digest", normalised(F.col("row")[text]).alias("content")
+    )
     first = content.join(hits.select("locator"), "locator", "left_semi")
     compared = parked(
         content.join(first.select("digest", F.col("content").alias("known")), "digest")
