@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import exact_dedup, packing, quality, simhash, toxicity
+from termweights.llm import exact_dedup, packing, quality, quality_rules, simhash, toxicity
 from termweights.llm.tables import fold, parked, table
 
 END_OF_DOCUMENT = 2
@@ -76,3 +76,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= quality.PASS).cast("int").alias("predicted")
     )
+
+
+def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts, and whether it passes the base rules and those of its language and source."""
+    return quality_rules.apply_rules(table(spark, folder, "documents"))
