@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import exact_dedup, packing, quality, quality_rules, simhash, toxicity
+from termweights.llm import exact_dedup, html_text, language, packing, quality, quality_rules, simhash, toxicity
 from termweights.llm.tables import fold, parked, table
 
 END_OF_DOCUMENT = 2
@@ -81,3 +81,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, and whether it passes the base rules and those of its language and source."""
     return quality_rules.apply_rules(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from the documents outside the third held out to measure it."""
+    docs = table(spark, folder, "documents")
+    model = language.fit(docs.where(fold("doc_id", 3) != 1))
+    found = docs.select("doc_id", model.scorer()(F.col("text")).alias("found"))
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = html_text.extract(table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
