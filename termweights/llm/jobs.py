@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import exact_dedup, html_text, language, packing, quality, quality_rules, simhash, toxicity
+from termweights.llm import exact_dedup, html_text, language, packing, pieces, quality, quality_rules, simhash, toxicity
 from termweights.llm.tables import fold, parked, table
 
 END_OF_DOCUMENT = 2
@@ -95,3 +95,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     texts = html_text.extract(table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids with a tenth of the merges dropped, and whether they decode to its text."""
+    coded = pieces.encode_documents(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
