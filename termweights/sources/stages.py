@@ -214,10 +214,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
 NUMERIC = {"f": "long", "total": "long", "rank": "long", "tf": "double", "idf": "double", "tfidf": "double"}
 
 
-def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
+def read_table(spark: SparkSession, paths: str | list[str], table: str, trim: bool = True) -> DataFrame:
     """Read one saved table from folders or globs, typed by its layout.
 
-    Lines are trimmed, blank lines and lines with another field count are
+    Lines are trimmed unless ``trim`` is false, which keeps blanks at the start
+    of a document's name. Blank lines and lines with another field count are
     skipped, and a bad number fails the job. Spark's text source skips files
     starting with ``_`` or ``.``, so ``_SUCCESS`` markers and ``.crc`` files
     are never read.
@@ -226,7 +227,8 @@ def read_table(spark: SparkSession, paths: str | list[str], table: str) -> DataF
 
     layout = LAYOUTS[table]
     paths = [paths] if isinstance(paths, str) else list(paths)
-    rows = trimmed(spark.read.text(paths).withColumnRenamed("value", "line"))
+    lines = spark.read.text(paths).withColumnRenamed("value", "line")
+    rows = trimmed(lines) if trim else lines.withColumn("fields", tab_fields("line"))
     rows = rows.where(F.size("fields") == len(layout))
     cols = []
     for i, name in enumerate(layout):

@@ -6,8 +6,9 @@ writes through a :class:`BatchLog`, so a query can be stopped at any point,
 even mid-batch, and restarted: each input row is then counted exactly once.
 
 Running totals are kept as per-batch deltas rather than in the state store;
-the current table is the sum of the committed deltas. Windowed counts use
-Spark's event-time windows with a watermark and update-mode output.
+the current table is the sum of the committed deltas. Windowed counts are kept
+the same way: a row is late by its own arrival time only, whatever order the
+batches come in, so no watermark can drop a row that was on time.
 """
 
 from __future__ import annotations
@@ -92,36 +93,33 @@ def current_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # Hourly and sliding windows ------------------------------------------------
 
-def windowed_counts(stream: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
+def windowed_counts(rows: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
     """Occurrences per (event-time window of modification, term), late rows dropped."""
-    rows = landed_corpus(on_time(stream), keep=("modified_at",))
-    terms = analyze(rows, keep=("modified_at",)).withWatermark("modified_at", f"{DAY_HOURS + 1} hours")
+    terms = analyze(landed_corpus(on_time(rows), keep=("modified_at",)), keep=("modified_at",))
     window = F.window("modified_at", duration, slide) if slide else F.window("modified_at", duration)
     return terms.groupBy(window.alias("w"), "term").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "term", "n"
     )
 
 
-def log_updates(run: StreamRun, name: str):
+def window_batch(run: StreamRun, duration: str, slide: str | None = None):
+    """``foreachBatch`` handler appending one batch's window counts to the log."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run.log(batch.sparkSession, name).write(batch, batch_id)
+        run.log(batch.sparkSession, "windows").write(windowed_counts(batch, duration, slide), batch_id)
 
     return handle
 
 
 def start_windowed(stream: DataFrame, run: StreamRun, duration: str, slide: str | None = None,
                    available_now: bool = True) -> StreamingQuery:
-    updates = windowed_counts(stream, duration, slide)
-    return start_with(updates, run, log_updates(run, "windows"), mode="update", available_now=available_now)
+    return start_with(stream, run, window_batch(run, duration, slide), available_now=available_now)
 
 
 def current_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """``(window_start, window_end, term, n)``: the latest update of every window and term."""
-    updates = run.log(spark, "windows").read(HOURLY)
-    latest = updates.groupBy("window_start", "term").agg(
-        F.max_by(F.struct("window_end", "n"), "batch_id").alias("v")
-    )
-    return latest.select("window_start", "v.window_end", "term", "v.n")
+    """``(window_start, window_end, term, n)``: every window's counts, summed over committed batches."""
+    counts = run.log(spark, "windows").read(HOURLY)
+    return counts.groupBy("window_start", "window_end", "term").agg(F.sum("n").alias("n"))
 
 
 def top_window_terms(windows: DataFrame, k: int = 10) -> DataFrame:
@@ -155,11 +153,10 @@ def new_terms(spark: SparkSession, run: StreamRun) -> DataFrame:
 # Scoring with a saved idf table ---------------------------------------------
 
 def save_idf_once(idf_table: DataFrame, run: StreamRun) -> DataFrame:
-    """Materialise the idf table for this run of the stream and return it read back."""
-    path = f"{run.out}/idf"
-    spark = idf_table.sparkSession
-    idf_table.select("term", "idf").write.mode("ignore").parquet(path)
-    return spark.read.parquet(path)
+    """Write the idf table for this run of the stream, unless a complete one is there, and read it back."""
+    log = run.log(idf_table.sparkSession, "idf")
+    log.write(idf_table.select("term", "idf"), 0)
+    return log.read(IDF).drop("batch_id")
 
 
 def score_batch(run: StreamRun, idf_table: DataFrame):
