@@ -20,6 +20,7 @@ from html import unescape
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from termweights.llm.tables import parked
 
@@ -191,7 +192,7 @@ def votes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["host", "path", "weight"]).groupby(["host", "path"], as_index=False).sum()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def text_column(html: pd.Series, path: pd.Series) -> pd.Series:
     return pd.Series([main_text(h, p) for h, p in zip(html, path)], dtype=object)
 
