@@ -58,16 +58,16 @@ def measured(text: str = "text") -> Column:
     ``#*$%&|<>``, ``n_dup_lines`` lines with a word that equal an earlier line,
     and ``n_repeat_words`` words in repeated windows of three.
     """
-    counts = let("text", f"btrim(text, '{BLANKS}')", let(
-        "words", f"IF(text = '', array(), split(text, '[{BLANKS}]+'))", let(
-            "lines", f"filter(split(text, '\\n'), line -> btrim(line, '{BLANKS}') <> '')",
-            f"""named_struct(
-                'n_words', CAST(size(words) AS BIGINT),
-                'word_chars', CAST(length(array_join(words, '')) AS BIGINT),
-                'n_symbols', CAST(size(split(text, '[#*$%&|<>]')) - 1 AS BIGINT),
-                'n_dup_lines', CAST(size(lines) - size(array_distinct(lines)) AS BIGINT),
-                'n_repeat_words', {REPEATED_WORDS})""",
-        )))
+    # Only words are cut from the trimmed text: a line's own blanks tell it from others.
+    counts = let("words", f"filter(split(btrim(text, '{BLANKS}'), '[{BLANKS}]+'), word -> word <> '')", let(
+        "lines", f"filter(split(text, '\\n'), line -> btrim(line, '{BLANKS}') <> '')",
+        f"""named_struct(
+            'n_words', CAST(size(words) AS BIGINT),
+            'word_chars', CAST(length(array_join(words, '')) AS BIGINT),
+            'n_symbols', CAST(size(split(text, '[#*$%&|<>]')) - 1 AS BIGINT),
+            'n_dup_lines', CAST(size(lines) - size(array_distinct(lines)) AS BIGINT),
+            'n_repeat_words', {REPEATED_WORDS})""",
+    ))
     return F.expr(let("text", f"coalesce(`{text}`, '')", counts))
 
 

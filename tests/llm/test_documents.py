@@ -28,6 +28,7 @@ def documents():
     texts = [
         None, "", "  \n\t ", "One Two", "one two", "ONE TWO", long, long + " end", " ".join(base), " ".join(near),
         "É x", "é x", "same line\nsame line\nsame line\nother | #", "a b c d a b c", "   gap   here\n\n\n end  ",
+        " indented\nindented\nplain\r\nplain ",
     ]
     rows = [(i, t, "en" if i % 2 else None, "s", "k", "r") for i, t in enumerate(texts)]
     return [*rows, rows[8], (None, "one two", "en", None, None, None)]
@@ -114,7 +115,7 @@ def test_packing_fills_sequences_and_keeps_every_token(docs, none):
     placed = packing.pack(cut.select("doc_id", "piece", (F.octet_length("ids") / 4).cast("long").alias("length")), length=64)
     sequences = packing.sequences(cut, placed).collect()
     encode = tokens.encoder(tokens.read_vocabulary(tokenizer_path()))
-    want = Counter(i for d, t, *_ in documents()[:15] for i in [*encode(t or ""), 2])
+    want = Counter(i for d, t, *_ in documents()[:-2] for i in [*encode(t or ""), 2])
     found = [np.frombuffer(r.ids, "<u4") for r in sequences]
     assert sum((Counter(ids.tolist()) for ids in found), Counter()) == want
     assert max(map(len, found)) <= 64 and len(found) <= sum(want.values()) // 64 + 2
