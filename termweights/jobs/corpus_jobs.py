@@ -120,7 +120,8 @@ KEEP_STOPWORDS_COUNTS_SQL = CORPUS_CTES + "SELECT term, doc_id, count(*) AS f FR
 def min_length_counts(spark: SparkSession, base: str, min_length: int = 2) -> DataFrame:
     """``(term, doc_id, f, tfidf)`` when tokens shorter than ``min_length`` are dropped first."""
     w = tables.weights(spark, base, min_length=min_length)
-    return w.counts.join(w.tfidf, ["doc_id", "term"]).select("term", "doc_id", "f", "tfidf")
+    shares = weights.tf(w.counts, keep_f=True)
+    return shares.join(w.idf, "term").select("term", "doc_id", "f", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 MIN_LENGTH_COUNTS_SQL = f"""
@@ -442,4 +443,4 @@ def rank_docs_for_query(spark: SparkSession, base: str, query: str | None = None
         query_rows = top3.agg(F.concat_ws(" ", F.collect_list("term")).alias("line"))
     else:
         query_rows = spark.createDataFrame([(query,)], "line string")
-    return search.rank_documents(w.tfidf, query_rows, k)
+    return search.rank_documents(w, query_rows, k)

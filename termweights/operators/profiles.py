@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termweights.functions.text import DEFAULT_STOPWORDS, non_ascii_count, token_array
 from termweights.operators.ranking import top_per_group
-from termweights.operators.weights import Weights, doc_totals, idf_from_sums, term_counts, tf
+from termweights.operators.weights import Weights, doc_totals, term_counts, tf
 
 
 def line_stats(corpus: DataFrame, stopwords: Iterable[str] = DEFAULT_STOPWORDS) -> DataFrame:
@@ -32,8 +32,8 @@ def vocabulary_stats(w: Weights) -> DataFrame:
         F.sum("f").cast("bigint").alias("occurrences"),
         F.sum("tf").alias("tf_sum"),
     )
-    idf_table = idf_from_sums(per_term.select("term", "tf_sum"), w.size)
-    return per_term.join(idf_table, "term").select("term", "df", "occurrences", "tf_sum", "idf")
+    sized = per_term.crossJoin(F.broadcast(w.size)).where("tf_sum > 0 AND n_docs > 0")
+    return sized.select("term", "df", "occurrences", "tf_sum", F.log(F.col("n_docs") / F.col("tf_sum")).alias("idf"))
 
 
 def hapax_terms(counts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Free-text search over a tfidf table."""
+"""Free-text search over a corpus by tfidf."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termweights.operators.ranking import top_overall, weight_order
 from termweights.operators.text import analyze
+from termweights.operators.weights import Weights, idf, tf, tfidf
 
 
 def query_terms(query_rows: DataFrame) -> DataFrame:
@@ -15,13 +16,16 @@ def query_terms(query_rows: DataFrame) -> DataFrame:
     return analyze(rows).select("term").distinct()
 
 
-def rank_documents(tfidf_table: DataFrame, query_rows: DataFrame, k: int = 10) -> DataFrame:
+def rank_documents(weights: Weights, query_rows: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, doc_id, score, matched)``: documents by the summed tfidf of the query's terms.
 
     The query's terms are bounded by the length of its text, so they are
-    broadcast to the tfidf scan; only matching rows reach the shuffle.
+    broadcast to the counts; only the counts of those terms are weighed.
     """
-    hits = tfidf_table.join(F.broadcast(query_terms(query_rows)), "term")
-    scores = hits.groupBy("doc_id").agg(F.sum("tfidf").alias("score"), F.count(F.lit(1)).alias("matched"))
+    asked = weights.counts.join(F.broadcast(query_terms(query_rows)), "term")
+    shares = tf(asked, weights.totals)
+    scores = tfidf(shares, idf(shares, weights.size)).groupBy("doc_id").agg(
+        F.sum("tfidf").alias("score"), F.count(F.lit(1)).alias("matched")
+    )
     ranked = top_overall(scores, [weight_order("score"), F.col("doc_id")], k)
     return ranked.select("rank", "doc_id", "score", "matched")

@@ -1,6 +1,6 @@
 """Approximate statistics in bounded memory: distinct counts, heavy hitters, quantiles.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, quantiles its
+Distinct counts use Spark's HyperLogLog aggregates, quantiles its
 Greenwald-Khanna based ``percentile_approx``; both are mergeable partial
 aggregates, so nothing is gathered whole. Heavy hitters use Misra-Gries
 summaries built per partition over Arrow batches and merged by summing.
@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweights.session import fresh_dir
+
 # Task functions of this module travel to executors by value, so executors
 # need only pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,13 +31,15 @@ def vocabulary_estimate(terms: DataFrame, rsd: float = 0.01) -> DataFrame:
     return terms.agg(F.approx_count_distinct("term", rsd).cast("bigint").alias("vocabulary_est"))
 
 
-def document_frequency_estimate(terms: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``(term, df_est)``: per-term HyperLogLog++ sketches of the documents holding it.
+def document_frequency_estimate(terms: DataFrame, lg_k: int = 12) -> DataFrame:
+    """``(term, df_est)``: per-term HyperLogLog sketches of the documents holding it.
 
-    Each term keeps a fixed-size sketch instead of the set of its documents,
-    and repeated occurrences within a document never count twice.
+    A sketch lists its first few documents and grows to at most ``2 ** lg_k``
+    registers, so the many rare terms cost a few bytes each. Repeated
+    occurrences within a document never count twice.
     """
-    return terms.groupBy("term").agg(F.approx_count_distinct("doc_id", rsd).cast("bigint").alias("df_est"))
+    sketch = F.hll_sketch_agg(F.col("doc_id").cast("string"), F.lit(lg_k))
+    return terms.groupBy("term").agg(F.hll_sketch_estimate(sketch).alias("df_est"))
 
 
 def misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
@@ -63,11 +67,16 @@ def heavy_terms(terms: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> Da
     term undercounts by at most eps·M. Reporting estimates of at least
     (phi − eps)·M therefore finds every term with a phi share and no term
     below a (phi − eps) share.
+
+    The summaries are small and written once, as both the estimates and the
+    total number of occurrences are read from them.
     """
     capacity = max(1, math.ceil(1.0 / eps))
-    summaries = terms.select("term").mapInPandas(
+    path = fresh_dir(terms.sparkSession, "heavy-term-summaries")
+    terms.select("term").mapInPandas(
         lambda it: misra_gries(it, capacity), "term string, count_est long"
-    )
+    ).write.parquet(path)
+    summaries = terms.sparkSession.read.schema("term string, count_est long").parquet(path)
     merged = summaries.groupBy("term").agg(F.sum("count_est").cast("bigint").alias("count_est"))
     total = merged.where(F.col("term").isNull()).select(F.col("count_est").alias("m"))
     return (
