@@ -1,8 +1,9 @@
 """Jobs over saved run folders (``stage_lines.parquet``) and the landed corpus.
 
 The stage jobs write their output the way a batch run does: headerless
-tab-separated lines, one folder per run (``<out>/<stage>/run=<run>``), in a
-fresh folder under the session's shared directory.
+tab-separated lines, one folder per run (``<out>/<stage>/run=<run>``), in the
+folder ``out`` or else a fresh one under the session's shared directory. They
+return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from termweights.jobs import tables
 from termweights.jobs.oracle import CORPUS_CTES
 from termweights.plans import saved_stages
 from termweights.session import fresh_dir
-from termweights.sources import stages, tsv
+from termweights.sources import stages
 
 
 def saved_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -105,16 +106,10 @@ WHERE regexp_matches(stage, '^top([0-9]+)_freq$') AND CAST(regexp_extract(stage,
   AND len(fields) = 4"""
 
 
-def _write_per_run(result: DataFrame, table: str, spark: SparkSession, name: str, stage: str) -> DataFrame:
-    out = f"{fresh_dir(spark, name)}/{stage}"
-    tsv.write_lines(tsv.table_lines(result, table, keep=["run"]), out, partition_by=["run"])
-    return result
-
-
-def tf_job_from_saved_counts(spark: SparkSession, base: str) -> DataFrame:
+def tf_job_from_saved_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Second stage alone: each run's saved counts and totals to tf, saved per run."""
     result = saved_stages.tf_from_saved(saved_lines(spark, base))
-    return _write_per_run(result, "tf", spark, "tf_job_from_saved_counts", "step2_tf")
+    return saved_stages.saved_by_run(spark, result, "tf", f"{out or fresh_dir(spark, 'tf_job_from_saved_counts')}/step2_t")
 
 
 TF_JOB_FROM_SAVED_COUNTS_SQL = STAGE_CTES + """,
@@ -122,10 +117,10 @@ sums AS (SELECT run, doc_id, sum(total) AS total FROM saved_totals GROUP BY run,
 SELECT run, term, doc_id, CAST(f AS DOUBLE) / total AS tf FROM saved_counts JOIN sums USING (run, doc_id)"""
 
 
-def idf_job_from_saved_tf(spark: SparkSession, base: str) -> DataFrame:
+def idf_job_from_saved_tf(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Third stage alone: each run's saved tf lines to idf, saved per run."""
     result = saved_stages.idf_from_saved(saved_lines(spark, base))
-    return _write_per_run(result, "idf", spark, "idf_job_from_saved_tf", "step3_idf")
+    return saved_stages.saved_by_run(spark, result, "idf", f"{out or fresh_dir(spark, 'idf_job_from_saved_tf')}/step3_id")
 
 
 IDF_JOB_FROM_SAVED_TF_SQL = STAGE_CTES + """,
@@ -135,20 +130,20 @@ s AS (SELECT run, term, sum(tf) AS tf_sum FROM saved_tf GROUP BY run, term)
 SELECT run, term, ln(n_docs / tf_sum) AS idf FROM s JOIN n USING (run) WHERE tf_sum > 0 AND n_docs > 0"""
 
 
-def tfidf_job_from_saved(spark: SparkSession, base: str) -> DataFrame:
+def tfidf_job_from_saved(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Fourth stage alone: each run's saved tf times its saved idf, saved per run."""
     result = saved_stages.tfidf_from_saved(saved_lines(spark, base))
-    return _write_per_run(result, "tfidf", spark, "tfidf_job_from_saved", "step4_tfidf")
+    return saved_stages.saved_by_run(spark, result, "tfidf", f"{out or fresh_dir(spark, 'tfidf_job_from_saved')}/step4_tfid")
 
 
 TFIDF_JOB_FROM_SAVED_SQL = STAGE_CTES + """
 SELECT run, doc_id, term, tf * idf AS tfidf FROM saved_tf JOIN saved_idf USING (run, term)"""
 
 
-def top_n_job_from_saved_counts(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+def top_n_job_from_saved_counts(spark: SparkSession, base: str, n: int = 5, out: str | None = None) -> DataFrame:
     """Top-n stage alone: each run's saved counts to its top<n>_freq table."""
     result = saved_stages.top_n_from_saved(saved_lines(spark, base), n)
-    return _write_per_run(result, "top_terms", spark, "top_n_job_from_saved_counts", f"top{n}_freq")
+    return saved_stages.saved_by_run(spark, result, "top_terms", f"{out or fresh_dir(spark, 'top_n_job_from_saved_counts')}/top{n}_freq")
 
 
 TOP_N_JOB_FROM_SAVED_COUNTS_SQL = STAGE_CTES + """
@@ -158,6 +153,21 @@ SELECT run, doc_id,
 FROM saved_counts QUALIFY rank <= 5"""
 
 
+def rebuild_runs_from_saved_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """``(run, doc_id, term, tf, idf, tfidf)``: all later stages of each run, rebuilt from its counts and totals."""
+    return saved_stages.rebuild(saved_lines(spark, base), out or fresh_dir(spark, "rebuilt-runs"))
+
+
+REBUILD_RUNS_FROM_SAVED_COUNTS_SQL = STAGE_CTES + """,
+sums AS (SELECT run, doc_id, sum(total) AS total FROM saved_totals GROUP BY run, doc_id HAVING sum(total) <> 0),
+new_tf AS (SELECT run, term, doc_id, CAST(f AS DOUBLE) / total AS tf FROM saved_counts JOIN sums USING (run, doc_id)),
+n AS (SELECT run, count(*) AS n_docs FROM readable
+      WHERE stage = 'step1' AND starts_with(name, 'doctotal') GROUP BY run),
+s AS (SELECT run, term, sum(tf) AS tf_sum FROM new_tf GROUP BY run, term),
+new_idf AS (SELECT run, term, ln(n_docs / tf_sum) AS idf FROM s JOIN n USING (run) WHERE tf_sum > 0)
+SELECT run, doc_id, term, tf, idf, tf * idf AS tfidf FROM new_tf JOIN new_idf USING (run, term)"""
+
+
 def saved_runs_inventory(spark: SparkSession, base: str) -> DataFrame:
     """``(run, stage, n_files, n_lines, n_skipped)`` per stage folder of every run."""
     return stages.inventory(saved_lines(spark, base))
@@ -200,11 +210,12 @@ def latest_saved_idf(lines: DataFrame) -> DataFrame:
     return stages.saved_idf(lines).join(latest, "run").select("term", "idf")
 
 
-def score_with_saved_idf(spark: SparkSession, base: str) -> DataFrame:
-    """``(doc_id, term, tfidf)``: the corpus scored with the latest saved idf table."""
+def score_with_saved_idf(spark: SparkSession, base: str, idf_folder: str | None = None) -> DataFrame:
+    """``(doc_id, term, tfidf)``: the corpus scored with the idf table of ``idf_folder``, or else the latest saved one."""
     from termweights.plans.batch_run import score_with_idf
 
-    return score_with_idf(tables.terms(spark, base), latest_saved_idf(saved_lines(spark, base)))
+    saved = stages.read_idf_table(spark, idf_folder) if idf_folder else latest_saved_idf(saved_lines(spark, base))
+    return score_with_idf(tables.terms(spark, base), saved)
 
 
 LATEST_IDF_SQL = """,

@@ -28,6 +28,15 @@ TOP_STAGE = r"^top([0-9]+)_freq$"
 EXPECTED_FIELDS = {"step1": (3, 2), "step2_tf": (3,), "step3_idf": (2,), "step4_tfidf": (3,)}
 
 
+def run_of_file() -> Column:
+    """The run named by the ``run=<run>`` folder that holds a file; null without one."""
+    decoded = F.col("_metadata.file_path")
+    # Spark escapes a partition folder's name, and a file's path is a URI of that; '+' stands for itself in both.
+    for _ in range(2):
+        decoded = F.url_decode(F.regexp_replace(decoded, r"\+", "%2B"))
+    return F.regexp_extract(decoded, r"/run=(.*)/[^/]*$", 1)
+
+
 def read_stage_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Saved lines ``(path, line_no, line)`` from real files, numbered from 1 within each file.
 
@@ -214,20 +223,23 @@ def quarantine(lines: DataFrame) -> DataFrame:
 NUMERIC = {"f": "long", "total": "long", "rank": "long", "tf": "double", "idf": "double", "tfidf": "double"}
 
 
-def read_table(spark: SparkSession, paths: str | list[str], table: str, trim: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, paths: str | list[str], table: str, trim: bool = True, by_run: bool = False
+) -> DataFrame:
     """Read one saved table from folders or globs, typed by its layout.
 
     Lines are trimmed unless ``trim`` is false, which keeps blanks at the start
     of a document's name. Blank lines and lines with another field count are
     skipped, and a bad number fails the job. Spark's text source skips files
     starting with ``_`` or ``.``, so ``_SUCCESS`` markers and ``.crc`` files
-    are never read.
+    are never read. With ``by_run``, the folders hold a ``run=<run>`` folder
+    for each run, and ``run`` is the first column.
     """
     from termweights.sources.tsv import LAYOUTS
 
     layout = LAYOUTS[table]
     paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths).withColumnRenamed("value", "line")
+    lines = spark.read.text(paths).select(F.col("value").alias("line"), *([run_of_file().alias("run")] if by_run else []))
     rows = trimmed(lines) if trim else lines.withColumn("fields", tab_fields("line"))
     rows = rows.where(F.size("fields") == len(layout))
     cols = []
@@ -239,7 +251,7 @@ def read_table(spark: SparkSession, paths: str | list[str], table: str, trim: bo
         elif kind == "double":
             field = parse_double(field, name)
         cols.append(field.alias(name))
-    return rows.select(*cols)
+    return rows.select(*(["run"] if by_run else []), *cols)
 
 
 def read_idf_table(spark: SparkSession, paths: str | list[str]) -> DataFrame:

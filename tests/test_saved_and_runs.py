@@ -7,6 +7,7 @@ import pytest
 from conftest import data_dir, duck_rows, rows_of
 from termweights.jobs import run_jobs as rj
 from termweights.jobs import saved_jobs as sj
+from termweights.plans import saved_stages
 
 CASES = [
     ("read_saved_counts", sj.read_saved_counts, sj.READ_SAVED_COUNTS_SQL),
@@ -27,6 +28,8 @@ CASES = [
     ("term_count_job", rj.term_count_job, rj.TERM_COUNT_JOB_SQL),
     ("export_counts_and_totals_tsv", rj.export_counts_and_totals_tsv, rj.EXPORT_COUNTS_AND_TOTALS_TSV_SQL),
     ("export_top_terms_tsv", rj.export_top_terms_tsv, rj.EXPORT_TOP_TERMS_TSV_SQL),
+    ("rebuild_runs_from_saved_counts", sj.rebuild_runs_from_saved_counts, sj.REBUILD_RUNS_FROM_SAVED_COUNTS_SQL),
+    ("rerun_into_same_folder", rj.rerun_into_same_folder, rj.RERUN_INTO_SAME_FOLDER_SQL),
     ("persist_idf_for_reuse", rj.persist_idf_for_reuse, rj.PERSIST_IDF_FOR_REUSE_SQL),
 ]
 
@@ -39,3 +42,19 @@ def test_job_matches_sql(spark, folder, name, job, sql):
     want = duck_rows(base, sql)
     assert len(have) == len(want)
     assert have == want
+
+
+def test_saved_idf_scores_a_corpus_and_spares_its_neighbours(spark, scratch):
+    base = data_dir("sf0.001")
+    rj.export_top_terms_tsv(spark, base, 3, out=scratch)
+    before = rows_of(spark.read.text(f"{scratch}/top3_freq"))
+    for _ in range(2):
+        rj.persist_idf_for_reuse(spark, base, out=scratch)
+    scored = sj.score_with_saved_idf(spark, base, f"{scratch}/step3_idf")
+    assert rows_of(scored) == duck_rows(base, rj.TFIDF_FULL_RUN_SQL)
+    assert rows_of(spark.read.text(f"{scratch}/top3_freq")) == before
+
+
+def test_rebuilding_runs_without_any_line(spark, scratch):
+    lines = spark.createDataFrame([], "path string, line_no bigint, line string")
+    assert saved_stages.rebuild(lines, scratch).count() == 0
