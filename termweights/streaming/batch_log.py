@@ -26,14 +26,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``; none when it does not exist."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     return [str(status.getPath()) for status in fs.listStatus(hpath) if status.isDirectory()]
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing ``folder``."""
     fs, hpath = _fs(spark, f"{folder}/_SUCCESS")
     return bool(fs.exists(hpath))
 
@@ -48,18 +50,18 @@ class BatchLog:
     def committed(self) -> dict[int, str]:
         """Batch id to the folder of its committed attempt (the smallest name wins)."""
         found: dict[int, str] = {}
-        for batch_dir in _children(self.spark, self.root):
+        for batch_dir in folders_in(self.spark, self.root):
             match = BATCH_DIR.search(batch_dir.rstrip("/"))
             if not match:
                 continue
-            attempts = sorted(a for a in _children(self.spark, batch_dir) if _committed(self.spark, a))
+            attempts = sorted(a for a in folders_in(self.spark, batch_dir) if is_committed(self.spark, a))
             if attempts:
                 found[int(match.group(1))] = attempts[0]
         return found
 
     def has(self, batch_id: int) -> bool:
         batch_dir = f"{self.root}/batch={batch_id}"
-        return any(_committed(self.spark, a) for a in _children(self.spark, batch_dir))
+        return any(is_committed(self.spark, a) for a in folders_in(self.spark, batch_dir))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows unless that batch is already committed."""
