@@ -1,21 +1,21 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-The terms are beginnings of words, so one term covers the inflected forms of a
-stem. Those that toxic examples use significantly more often than others form
-the vocabulary. Every example that contains such a term is a TF-IDF vector in
-an inverted index cut into blocks; each block of a posting list stores its
-largest weight. A text visits the blocks in the order of the best cosine that
-they could hold and stops when no block left can enter its nearest examples,
-so the neighbours found are exactly those of a full comparison.
-
-The neighbours vote on the score, closer ones more. Votes are drawn slightly
-towards the share of toxic examples, so a few distant neighbours give a
-moderate score. The neighbours are returned as evidence.
+Every example is a TF-IDF vector over all of its words, with document
+frequencies from the whole corpus. Beginnings of words that toxic examples use
+significantly more often than others are terms too and weigh more, so one term
+covers the inflected forms of a stem, and an insult counts for more than the
+topic around it. Every text is compared with every example: words that few
+examples contain are looked up in posting lists, common ones in full columns.
+
+The neighbours vote on the score, close ones much more: a copy of an example
+outvotes all distant neighbours. Votes are drawn slightly towards the share of
+toxic examples. The neighbours are returned as evidence.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -31,14 +31,18 @@ EXAMPLES = 20_000
 TERMS = 4_000
 SHORTEST, LONGEST = 3, 8
 NEIGHBOURS = 10
-BLOCK = 64
+#: How many times the weight of a plain word a beginning that marks toxic examples has.
+MARKED = 30.0
+#: A term is common when more than one of this many examples contain it.
+COMMON = 10
 ERROR = 0.01
 TOXIC = 0.5
+WORD = re.compile(r"[^\W_]+")
 
 
 def beginnings(text: str) -> set[str]:
     """The first 3 to 8 letters of every word, in lower case; shorter words as they are."""
-    words = set("".join(c if c.isalnum() else " " for c in text.lower()).split())
+    words = set(WORD.findall(text.lower()))
     return {word[:n] for word in words for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
 
@@ -57,18 +61,19 @@ def count_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def choose_terms(examples: DataFrame, limit: int = TERMS, error: float = ERROR) -> dict[str, float]:
-    """Terms that mark toxic examples, with their inverse document frequency.
+def choose_terms(examples: DataFrame, limit: int = TERMS, error: float = ERROR) -> list[str]:
+    """Beginnings of words that mark toxic examples.
 
     A term is taken when chance would hardly give any term of the corpus so
     strong a tie to toxic examples: its log-likelihood ratio must pass the
-    level ``error`` divided by the number of terms. The strongest ``limit``
-    terms stay.
+    level ``error`` divided by the number of terms, and the odds that an example
+    is toxic must be three times the usual ones. The strongest ``limit`` terms
+    stay.
     """
     totals = examples.agg(F.sum("label"), F.count("*")).first()
     n_toxic, n = totals[0] or 0, totals[1]
     if not n_toxic or n_toxic == n:
-        return {}
+        return []
     counts = parked(
         examples.mapInPandas(count_terms, "term string, toxic long, other long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")),
@@ -82,111 +87,119 @@ def choose_terms(examples: DataFrame, limit: int = TERMS, error: float = ERROR)
         x_log_x(a) + x_log_x(b) + x_log_x(c) + x_log_x(d) - x_log_x(a + b) - x_log_x(c + d)
         + n * math.log(n) - n_toxic * math.log(n_toxic) - (n - n_toxic) * math.log(n - n_toxic)
     )
-    strong = counts.withColumn("strength", ratio).where((F.col("strength") > level) & (a * n > (a + b) * n_toxic * 3))
+    strong = counts.withColumn("strength", ratio).where((F.col("strength") > level) & (a * (n - n_toxic) > b * n_toxic * 3))
     chosen = strong.orderBy(F.desc("strength"), "term").limit(limit).collect()
     seen = {row["term"]: (row["toxic"], row["other"]) for row in chosen}
     # A longer beginning that occurs in the same examples says nothing new.
-    return {t: math.log(1 + n / sum(seen[t])) for t in seen if seen.get(t[:-1]) != seen[t]}
+    return [t for t in seen if seen.get(t[:-1]) != seen[t]]
 
 
-class TermFinder:
-    """Finds the vocabulary's terms in whole texts with one automaton for all of them."""
+class TermCounter:
+    """Counts the terms of whole texts: every word, and the marked beginnings of words."""
 
-    def __init__(self, idf: dict[str, float]):
+    def __init__(self, marks: list[str]):
         import ahocorasick
 
-        self.idf = np.array(list(idf.values()))
+        self.marks = np.array([term_hash(f"{mark}-") for mark in marks], np.int64)
         self.automaton = ahocorasick.Automaton()
-        for i, term in enumerate(idf):
-            self.automaton.add_word(term, (i, len(term)))
-        if idf:
+        for i, mark in enumerate(marks):
+            self.automaton.add_word(mark, (i, len(mark)))
+        if marks:
             self.automaton.make_automaton()
 
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The terms of a text and their weights, scaled to length one; both empty without any term."""
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of a text's terms in ascending order, and how often each occurs."""
+        text = (text or "").lower()
+        words = Counter(WORD.findall(text))
         found: Counter[int] = Counter()
-        if text and len(self.idf):
-            text = text.lower()
-            for end, (term, size) in self.automaton.iter(text):
+        if len(self.marks):
+            for end, (mark, size) in self.automaton.iter(text):
                 start = end - size
                 if start < 0 or not text[start].isalnum():
-                    found[term] += 1
-        terms = np.array(sorted(found), np.int64)
-        weights = np.array([1 + math.log(found[t]) for t in terms.tolist()]) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
+                    found[mark] += 1
+        terms = np.r_[np.fromiter(map(term_hash, words), np.int64, len(words)), self.marks[list(found)]]
+        order = np.argsort(terms)
+        return terms[order], np.array([*words.values(), *found.values()], np.int64)[order]
+
+
+def term_hash(term: str) -> int:
+    """A signed 64-bit hash; a marked beginning ends in a hyphen, which no word contains."""
+    import xxhash
+
+    return xxhash.xxh64_intdigest(term.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
 @dataclass
-class BlockMaxIndex:
-    """Posting lists cut into blocks of examples, each with its largest weight.
+class ExampleIndex:
+    """The vectors of all examples by term.
 
-    ``lists`` maps a term to ``(blocks, largest, bounds, examples, weights)``:
-    block ``blocks[i]`` holds the postings from ``bounds[i]`` to ``bounds[i + 1]``.
+    The postings of term ``t`` lie from ``starts[t]`` to ``starts[t + 1]`` in ``examples`` and ``weights``.
     """
 
-    lists: dict[int, tuple[np.ndarray, ...]]
-    blocks: int
+    starts: np.ndarray
+    examples: np.ndarray
+    weights: np.ndarray
+    size: int
 
     @classmethod
-    def build(cls, vectors: list[tuple[np.ndarray, np.ndarray]]) -> BlockMaxIndex:
-        if not vectors:
-            return cls({}, 0)
-        terms = np.concatenate([t for t, _ in vectors])
-        weights = np.concatenate([w for _, w in vectors])
-        examples = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-        order = np.lexsort((examples, terms))
-        terms, weights, examples = terms[order], weights[order], examples[order]
-        lists = {}
-        for term in np.unique(terms).tolist():
-            low, high = np.searchsorted(terms, [term, term + 1])
-            blocks, first = np.unique(examples[low:high] // BLOCK, return_index=True)
-            lists[term] = (
-                blocks, np.maximum.reduceat(weights[low:high], first), np.r_[first, high - low], examples[low:high], weights[low:high]
-            )
-        return cls(lists, -(-len(vectors) // BLOCK))
+    def build(cls, vectors: list[tuple[np.ndarray, np.ndarray]]) -> ExampleIndex:
+        terms = np.concatenate([np.empty(0, np.int64), *[t for t, _ in vectors]])
+        weights = np.concatenate([np.empty(0), *[w for _, w in vectors]])
+        examples = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])
+        order = np.argsort(terms, kind="stable")
+        starts = np.searchsorted(terms[order], np.arange(terms.max(initial=-1) + 2))
+        return cls(starts, examples[order], weights[order], len(vectors))
+
+    def searcher(self) -> Searcher:
+        return Searcher(self)
+
+
+class Searcher:
+    """Finds the nearest examples; holds the weights of common terms for all examples side by side."""
+
+    def __init__(self, index: ExampleIndex):
+        self.index = index
+        self.sizes = np.diff(index.starts)
+        self.common = {}
+        for term in np.flatnonzero(self.sizes * COMMON > index.size).tolist():
+            part = slice(index.starts[term], index.starts[term + 1])
+            self.common[term] = np.bincount(index.examples[part], index.weights[part], index.size)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the largest cosine and the cosines; the earlier example wins a tie."""
-        lists = [(w, self.lists[t]) for t, w in zip(terms.tolist(), weights.tolist()) if t in self.lists]
-        best = np.zeros(self.blocks)
-        for weight, (blocks, largest, *_) in lists:
-            best[blocks] += weight * largest
-        examples, cosines, least = np.empty(0, np.int64), np.empty(0), 0.0
-        for block in np.argsort(-best, kind="stable").tolist():
-            if best[block] <= 0 or len(examples) >= k and best[block] < least - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for weight, (blocks, _, bounds, found, values) in lists:
-                i = int(np.searchsorted(blocks, block))
-                if i < len(blocks) and blocks[i] == block:
-                    part = slice(bounds[i], bounds[i + 1])
-                    scores[found[part] - block * BLOCK] += weight * values[part]
-            hits = np.flatnonzero(scores)
-            examples = np.r_[examples, hits + block * BLOCK]
-            cosines = np.r_[cosines, np.round(scores[hits], 9)]
-            top = np.lexsort((examples, -cosines))[:k]
-            examples, cosines = examples[top], cosines[top]
-            least = cosines[-1] if len(cosines) else 0.0
-        return examples, cosines
+        """The ``k`` examples with the largest cosine above 0 and the cosines; the earlier example wins a tie."""
+        index, sizes = self.index, self.sizes[terms]
+        common = sizes * COMMON > index.size
+        runs, ends = sizes[~common], np.cumsum(sizes[~common])
+        at = np.arange(runs.sum()) + np.repeat(index.starts[terms[~common]] - ends + runs, runs)
+        cosines = np.bincount(index.examples[at], np.repeat(weights[~common], runs) * index.weights[at], index.size).astype(float)
+        for term, weight in zip(terms[common].tolist(), weights[common].tolist()):
+            cosines += weight * self.common[term]
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        examples = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-9))
+        cosines = np.round(cosines[examples], 9)
+        top = np.lexsort((examples, -cosines))[:k]
+        return examples[top], cosines[top]
 
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples under an index, and the share of toxic ones with and without any term."""
+    """Labelled examples under an index, the hashes and weights of their terms, and the share of toxic examples."""
 
-    idf: dict[str, float]
-    index: BlockMaxIndex
+    marks: list[str]
+    terms: np.ndarray
+    idf: np.ndarray
+    index: ExampleIndex
     ids: list
     labels: np.ndarray
     share: float
-    plain_share: float
     id_type: str
 
-    def judge(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[float, list]:
-        examples, cosines = self.index.nearest(terms, weights, k)
+    def judge(self, searcher: Searcher, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[float, list]:
+        examples, cosines = searcher.nearest(terms, weights, k)
         if not len(examples):
-            return self.plain_share, []
-        votes = 1 / (1.1 - np.minimum(cosines, 1.0))
+            # Nothing speaks against a text that has no word in common with any example.
+            return min(0.49, self.share), []
+        votes = 1 / (1.1 - np.minimum(cosines, 1.0)) ** 2
         score = (votes @ self.labels[examples] + self.share) / (votes.sum() + 1)
         return float(score), [self.ids[i] for i in examples]
 
@@ -195,48 +208,78 @@ class ToxicityModel:
 
         @F.pandas_udf(f"score double, nearest array<{self.id_type}>")
         def column(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            finder = TermFinder(self.idf)
+            counter, searcher = TermCounter(self.marks), self.index.searcher()
             for texts in frames:
-                judged = [self.judge(*finder.vector(text), k) for text in texts]
+                judged = [self.judge(searcher, *weighted(*known(*counter.count(text), self.terms), self.idf), k) for text in texts]
                 yield pd.DataFrame({"score": [s for s, _ in judged], "nearest": [n for _, n in judged]})
 
         return column
 
 
-def vectors_task(idf: dict[str, float]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def known(hashes: np.ndarray, counts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the sorted ``terms`` of those hashes that are there, and their counts."""
+    if not len(terms):
+        return np.empty(0, np.int64), counts[:0]
+    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    there = terms[at] == hashes
+    return at[there], counts[there]
+
+
+def weighted(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms and their TF-IDF weights, scaled to length one."""
+    weights = (1 + np.log(counts)) * idf[terms]
+    return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
+
+
+def counts_task(marks: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = TermFinder(idf)
+        counter = TermCounter(marks)
         for frame in frames:
-            vectors = [finder.vector(text) for text in frame["text"]]
+            counted = [counter.count(text) for text in frame["text"]]
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "label": frame["label"],
-                "terms": [t for t, _ in vectors], "weights": [w for _, w in vectors],
+                "terms": [t for t, _ in counted], "counts": [c for _, c in counted],
             })
 
     return run
 
 
+def frequencies_task(marks: list[str], terms: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counter, seen = TermCounter(marks), np.zeros(len(terms) + 1, np.int64)
+        for frame in frames:
+            for text in frame["text"]:
+                seen[known(*counter.count(text), terms)[0]] += 1
+            seen[-1] += len(frame)
+        found = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": found, "n": seen[found]})
+
+    return run
+
+
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, limit: int = TERMS) -> ToxicityModel:
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
     About ``examples`` labelled rows, chosen by a hash of their id, are used,
-    and at most ``limit`` terms; both bound the index that every task gets.
-    Rows with a null or another label are ignored. Without toxic examples
-    every text gets the same low score.
+    which bounds the index that every task gets; at most ``limit`` beginnings
+    of words are marked. Rows with a null or another label are ignored. Without
+    toxic examples every text gets a low score.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     chosen = sampled(labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)"), examples)
     rows = parked(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
-    idf = choose_terms(rows, limit)
-    vectors = rows.mapInPandas(vectors_task(idf), f"doc_id {kind}, label int, terms array<long>, weights array<double>")
-    known = vectors.where("size(terms) > 0").toPandas()
-    totals = rows.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    toxic, n = int(totals[0]), int(totals[1])
-    # Examples whose strongest terms agree share blocks, which keeps the bounds tight.
-    known["leading"] = [int(t[np.argmax(w)]) for t, w in zip(known["terms"], known["weights"])]
-    known = known.sort_values(["leading", "doc_id"], kind="stable").reset_index(drop=True)
-    marked = int(known["label"].sum())
+    marks = choose_terms(rows, limit)
+    found = rows.mapInPandas(counts_task(marks), f"doc_id {kind}, label int, terms array<long>, counts array<long>").toArrow().to_pandas()
+    found = found.sort_values("doc_id", kind="stable").reset_index(drop=True)
+    terms = np.unique(np.concatenate([np.empty(0, np.int64), *found["terms"]]))
+    # The last place counts the documents themselves.
+    seen = np.zeros(len(terms) + 1)
+    counted = docs.select("text").mapInPandas(frequencies_task(marks, terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    seen[counted["term"].to_numpy(int)] = counted["n"]
+    idf = np.log(1 + seen[-1] / np.maximum(seen[:-1], 1))
+    idf[np.isin(terms, TermCounter(marks).marks)] *= MARKED
+    vectors = [weighted(*known(t, c, terms), idf) for t, c in zip(found["terms"], found["counts"])]
+    toxic, n = int(found["label"].sum()), len(found)
     return ToxicityModel(
-        idf, BlockMaxIndex.build(list(zip(known["terms"], known["weights"]))), known["doc_id"].tolist(),
-        known["label"].to_numpy(float), (toxic + 0.5) / (n + 1), min(0.49, (toxic - marked + 0.1) / (n - len(known) + 1)), kind,
+        marks, terms, idf, ExampleIndex.build(vectors), found["doc_id"].tolist(), found["label"].to_numpy(float), (toxic + 0.5) / (n + 1), kind,
     )

@@ -49,7 +49,21 @@ def test_models_without_labels_and_odd_texts(spark):
     assert {r[0] for r in docs.select(empty.scorer()(text)["lang"]).collect()} == {"und"}
 
 
-def test_block_index_finds_the_same_neighbours_as_all_cosines():
+def test_copies_of_toxic_examples_are_found_whatever_their_words(spark):
+    # Made-up texts: no word occurs in two examples, and half of the labels are toxic.
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(9)) + " the end") for i in range(40)], "doc_id long, text string")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) label"))
+    for r in docs.select("doc_id", model.scorer()(F.col("text")).alias("f")).select("doc_id", "f.*").collect():
+        assert (r.score >= toxicity.TOXIC) == (r.doc_id % 2 == 1) and r.nearest[0] == r.doc_id
+
+
+def test_marks_are_found_when_half_of_the_labels_are_toxic(spark):
+    # Made-up texts with a made-up insult.
+    docs = spark.createDataFrame([(i, f"some words {'zurgle' if i % 2 else 'garden'} {i}", i % 2) for i in range(200)], "doc_id long, text string, label int")
+    assert any("zurgle".startswith(mark) for mark in toxicity.choose_terms(docs))
+
+
+def test_example_index_finds_the_same_neighbours_as_all_cosines():
     rng = np.random.default_rng(5)
     vectors = []
     for _ in range(700):
@@ -59,7 +73,7 @@ def test_block_index_finds_the_same_neighbours_as_all_cosines():
     dense = np.zeros((700, 40))
     for i, (terms, weights) in enumerate(vectors):
         dense[i, terms] = weights
-    index = toxicity.BlockMaxIndex.build(vectors)
+    index = toxicity.ExampleIndex.build(vectors).searcher()
     for i in range(0, 700, 35):
         cosines = np.round(dense @ dense[i], 9)
         want = np.lexsort((np.arange(700), -cosines))[:10]
