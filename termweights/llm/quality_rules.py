@@ -3,7 +3,7 @@
 Fixed base rules drop texts that are too short or mostly repeat themselves.
 For the rest, each measure is compared with what is usual where the text comes
 from: a KLL quantile sketch for every language and source gives the middle and
-the upper quartile of the measure, and a text fails when it lies far beyond
+an upper quantile of the measure, and a text fails when it lies far beyond
 them. The sketches merge, so a source with few documents uses the sketch of
 its whole language.
 
@@ -23,10 +23,15 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 #: Sources with fewer documents use the quantiles of their language.
 OWN_SKETCH = 200
-#: How many times the upper half of the usual spread a text may lie above the middle.
-REACH = 6.0
-#: For each measure, the least spread that is assumed; it keeps uniform sources from dropping small deviations.
-MEASURES = {"symbol_share": 0.02, "copied_line_share": 0.06, "repeated_share": 0.06, "word_length": 2.0}
+#: For each measure: an upper quantile, how many times its distance from the middle a text may lie above the middle, and
+#: the least distance that is assumed, for sources where all texts are alike. Most texts have no repeats at all, so for
+#: those measures only the far end of the sketch tells what is usual.
+MEASURES = {
+    "symbol_share": (0.75, 10.0, 0.001), "copied_line_share": (0.99, 3.0, 0.02),
+    "repeated_share": (0.99, 3.0, 0.02), "word_length": (0.75, 10.0, 0.05),
+}
+#: Size of a sketch; its quantiles are right to about 0.3% of the rows.
+SKETCH = 1000
 
 BLANKS = " \t\n\x0b\f\r"
 
@@ -55,8 +60,8 @@ def measured(text: str = "text") -> Column:
 
     ``n_words`` and ``word_chars`` count words (runs of anything but ASCII
     white space) and their characters, ``n_symbols`` the characters
-    ``#*$%&|<>``, ``n_dup_lines`` lines with a word that equal an earlier line,
-    and ``n_repeat_words`` words in repeated windows of three.
+    ``#*$%&|<>``, ``n_lines`` lines with a word, ``n_dup_lines`` those of them that
+    equal an earlier line, and ``n_repeat_words`` words in repeated windows of three.
     """
     # Only words are cut from the trimmed text: a line's own blanks tell it from others.
     counts = let("words", f"filter(split(btrim(text, '{BLANKS}'), '[{BLANKS}]+'), word -> word <> '')", let(
@@ -65,6 +70,7 @@ def measured(text: str = "text") -> Column:
             'n_words', CAST(size(words) AS BIGINT),
             'word_chars', CAST(length(array_join(words, '')) AS BIGINT),
             'n_symbols', CAST(size(split(text, '[#*$%&|<>]')) - 1 AS BIGINT),
+            'n_lines', CAST(size(lines) AS BIGINT),
             'n_dup_lines', CAST(size(lines) - size(array_distinct(lines)) AS BIGINT),
             'n_repeat_words', {REPEATED_WORDS})""",
     ))
@@ -74,16 +80,17 @@ def measured(text: str = "text") -> Column:
 def thresholds(rows: DataFrame) -> DataFrame:
     """``(lang, source, <measure>_limit ...)`` from the quantile sketches of ``rows``."""
     sketches = rows.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m, SKETCH).alias(m) for m in MEASURES]
     )
     sketches = parked(sketches, "quantile-sketches")
-    merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
+    merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m, SKETCH).alias(f"all_{m}") for m in MEASURES])
 
     def limit(measure: str) -> Column:
         sketch = F.when(F.col("n") >= OWN_SKETCH, F.col(measure)).otherwise(F.col(f"all_{measure}"))
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-        return (middle + REACH * F.greatest(upper - middle, F.lit(MEASURES[measure]))).alias(f"{measure}_limit")
+        quantile, reach, least = MEASURES[measure]
+        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(quantile))
+        return (middle + reach * F.greatest(upper - middle, F.lit(least))).alias(f"{measure}_limit")
 
     return sketches.join(merged, "lang").select("lang", "source", *[limit(m) for m in MEASURES])
 
@@ -102,7 +109,7 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     )
     rows = parked(rows.select("doc_id", "lang", "source", "counts.*"), "measured-documents").select(
         "*",
-        share("n_symbols", "word_chars").alias("symbol_share"), share("n_dup_lines", "n_words").alias("copied_line_share"),
+        share("n_symbols", "word_chars").alias("symbol_share"), share("n_dup_lines", "n_lines").alias("copied_line_share"),
         share("n_repeat_words", "n_words").alias("repeated_share"), share("word_chars", "n_words").alias("word_length"),
         ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))).alias("base_failed"),
     )

@@ -155,6 +155,16 @@ def test_quality_rule_counts(docs, none):
     assert quality_rules.apply_rules(none).count() == 0
 
 
+def test_quality_limits_follow_the_usual_texts(spark):
+    # Made-up prose, a table with few symbols, and a text that copies most of its lines.
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(n))
+    rows = [(i, "\n".join(prose(12) for _ in range(6)), "en", "s") for i in range(300)]
+    rows += [(300, prose(80).replace(" ", " | ", 20), "en", "s"), (301, "\n".join([prose(60), *["ab cd"] * 9]), "en", "s")]
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("NOT kept AND NOT base_failed").collect()} == {300, 301}
+
+
 def test_sentence_pieces_decode_whatever_was_dropped(docs, none):
     import sentencepiece
 
