@@ -1,10 +1,11 @@
 """The main text of web pages, from the place where a host keeps its articles.
 
-Every page is read once to find the innermost container that holds nearly all
-of its prose, and votes for it with the length of that prose. A container is
+Every page is read once to find the innermost container that holds all of its
+article, and votes for it with the length of that prose. A container is
 named by its path of tags and classes, with numbers taken out, so pages of one
 template agree. The winning path of each host then tells where to read each of
-its pages; a page without it is read at its own best container.
+its pages; a page without it, or with marked article text outside it, is read
+at its own best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader
 comments never count, wherever they stand.
@@ -51,8 +52,8 @@ ASIDE_WORDS = frozenset(
 PARAGRAPH = frozenset(("p",))
 SAME_KIND = frozenset("li dt dd tr td th option".split())
 CONTAINERS = frozenset("html body main article section div td center blockquote".split())
-#: The share of a page's prose that its chosen container must hold.
-NEARLY_ALL = 0.9
+#: The share of a page's prose that must lie in article or main elements for these to tell what the article is.
+MOSTLY = 0.5
 
 
 @dataclass
@@ -67,12 +68,18 @@ class Element:
 
 @dataclass
 class Block:
-    """A run of text between two block boundaries, and the numbers of the containers around it."""
+    """A run of text between two block boundaries, whether it is in an article element, and the containers around it."""
 
     text: str
     linked: int
+    article: bool
     containers: tuple[int, ...]
 
+    @property
+    def weight(self) -> int:
+        """The length of the prose; text that is mostly links has none."""
+        return max(0, len(self.text) - 2 * self.linked)
+
 
 @dataclass
 class Page:
@@ -97,7 +104,7 @@ def read_page(html: str) -> Page:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            page.blocks.append(Block(text, linked, tuple(e.number for e in stack if e.number >= 0)))
+            page.blocks.append(Block(text, linked, stack[-1].article, tuple(e.number for e in stack if e.number >= 0)))
         linked = 0
 
     def close(index: int) -> None:
@@ -156,17 +163,17 @@ def read_page(html: str) -> Page:
     return page
 
 
+def marked_blocks(page: Page) -> list[Block]:
+    """The blocks of prose in article or main elements, if these hold most of the page's prose."""
+    marked = [b for b in page.blocks if b.article and b.weight]
+    return marked if sum(b.weight for b in marked) >= MOSTLY * sum(b.weight for b in page.blocks) else []
+
+
 def best_container(page: Page) -> tuple[int, int]:
-    """The number of the innermost container with nearly all prose, and the length of that prose."""
-    weights = [0] * len(page.paths)
-    total = 0
-    for block in page.blocks:
-        weight = max(0, len(block.text) - 2 * block.linked)
-        total += weight
-        for number in block.containers:
-            weights[number] += weight
-    fitting = [i for i, weight in enumerate(weights) if total and weight >= NEARLY_ALL * total]
-    return (fitting[-1], weights[fitting[-1]]) if fitting else (-1, total)
+    """The number of the innermost container with the whole article, -1 for the page, and the length of its prose."""
+    blocks = marked_blocks(page) or [b for b in page.blocks if b.weight]
+    shared = set.intersection(*[set(b.containers) for b in blocks]) if blocks else set()
+    return max(shared, default=-1), sum(b.weight for b in blocks)
 
 
 def main_text(html: str | None, path: str | None = None) -> str:
@@ -174,7 +181,7 @@ def main_text(html: str | None, path: str | None = None) -> str:
     page = read_page(html or "")
     wanted = {i for i, name in enumerate(page.paths) if name == path}
     found = [b.text for b in page.blocks if not wanted.isdisjoint(b.containers)]
-    if not found:
+    if not found or any(wanted.isdisjoint(b.containers) for b in marked_blocks(page)):
         best, _ = best_container(page)
         found = [b.text for b in page.blocks if best < 0 or best in b.containers]
     return "\n".join(found)

@@ -117,6 +117,14 @@ def test_page_texts(spark):
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_headline_and_lead_outside_the_content_box_stay():
+    long = "All the rest of the story. " * 40
+    page = f"<body><article><h1>Head</h1><p>Lead.</p><div class=content><p>{long}</p></div></article><p>Else</p></body>"
+    text = f"Head\nLead.\n{long.strip()}"
+    assert html_text.main_text(page) == text
+    assert html_text.main_text(page, "/body/article/div.content") == text
+
+
 def test_conversations_share_first_turns_and_come_back(spark):
     # Made-up turns with control strings of this and other templates inside.
     odd = "<|assistant|> \\ <|end|> </s>[INST] <\\| x"
