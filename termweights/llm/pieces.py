@@ -2,13 +2,13 @@
 
 Encoding works off an agenda: the candidate merge with the best score comes
 first. With dropout each candidate taken from the agenda is skipped with a
-fixed probability, decided by a hash of the seed, the word, the place and the
-merge. The same seed always gives the same segmentation, and another seed
+fixed probability, decided by a hash of the seed, the document, the word and
+its place in the text, and the merge. The same seed always gives the same segmentation, and another seed
 another one; without dropout the result is the model's usual one.
 
-Merges never cross the start of a word, so each distinct word of a batch is
-segmented once, many words side by side in NumPy. A document's key picks one of
-a few variants for its words, so documents segment common words differently.
+Merges never cross the start of a word, so many words are segmented side by
+side in NumPy. With dropout every occurrence of a word is segmented anew;
+without it each distinct word of a batch is segmented once.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from termweights.llm.words import code_words, spread
 
 SPACE = "▁"
 CHUNK = re.compile(r" *[^ ]+| +\Z")
-VARIANTS = 4
 LONG = 64
 NONE = np.int64(1 << 62)
 MASK = (1 << 64) - 1
@@ -192,32 +191,40 @@ class PieceModel:
             values = np.concatenate([*runs, values[done:]])
         return values, lengths
 
-    def encode(self, texts: list[str], variants: np.ndarray, seed: int = 0, rate: float = 0.0) -> list[np.ndarray]:
-        """The ids of whole texts; each text's variant picks among segmentations of the same seed."""
+    def encode(self, texts: list[str], documents: np.ndarray, seed: int = 0, rate: float = 0.0) -> list[np.ndarray]:
+        """The ids of whole texts; ``documents`` holds a number for each text that tells its dropped merges from others'."""
         import xxhash
 
-        coded: list[np.ndarray] = [np.empty(0, np.int64)] * len(texts)
-        for variant in np.unique(variants).tolist():
-            chosen = np.flatnonzero(variants == variant)
-            words, codes = code_words((" " + texts[i] if texts[i] else "" for i in chosen), CHUNK.findall)
-            key = (seed * 1_000_003 + variant) & MASK
-            keys = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), key) for w in words] if rate else [0] * len(words), np.uint64)
-            sizes = np.fromiter(map(len, words), np.int64, len(words))
-            order = np.argsort(sizes, kind="stable")
-            short = order[sizes[order] <= LONG]
-            lengths, runs = np.zeros(len(words), np.int64), [np.empty(0, np.int64)]
-            for start in range(0, len(short), 4096):
-                part = short[start:start + 4096]
-                ids, lengths[part] = self.segment_all([words[i] for i in part], keys[part], rate)
-                runs.append(ids)
-            for i in order[len(short):].tolist():
-                runs.append(np.array(self.segment(words[i], int(keys[i]), rate), np.int64))
-                lengths[i] = len(runs[-1])
-            values, starts = np.concatenate(runs).astype(np.int32), np.zeros(len(words), np.int64)
-            starts[order] = np.cumsum(lengths[order]) - lengths[order]
-            for i, code in zip(chosen.tolist(), codes):
-                coded[i] = spread(code, starts, lengths, values)
-        return coded
+        words, codes = code_words((" " + text if text else "" for text in texts), CHUNK.findall)
+        if not rate:
+            values, starts, lengths = self.segment_each(words, np.zeros(len(words), np.uint64), 0.0)
+            return [spread(code, starts, lengths, values) for code in codes]
+        hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), seed & MASK) for w in words], np.uint64)
+        coded: list[np.ndarray] = []
+        for document, code in zip(np.asarray(documents).astype(np.int64).astype(np.uint64), codes):
+            places = np.arange(1, len(code) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            coded.append(mix(hashes[code] ^ mix(places + document)))
+        keys, flat = np.concatenate([np.empty(0, np.uint64), *coded]), np.concatenate([np.empty(0, np.int32), *codes])
+        ends = np.cumsum([0, *map(len, codes)])
+        values, starts, lengths = self.segment_each([words[i] for i in flat.tolist()], keys, rate)
+        return [spread(np.arange(low, high), starts, lengths, values) for low, high in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+    def segment_each(self, words: list[str], keys: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, and where each word's ids start and how many they are."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(sizes, kind="stable")
+        short = order[sizes[order] <= LONG]
+        lengths, runs = np.zeros(len(words), np.int64), [np.empty(0, np.int64)]
+        for start in range(0, len(short), 4096):
+            part = short[start:start + 4096]
+            ids, lengths[part] = self.segment_all([words[i] for i in part], keys[part], rate)
+            runs.append(ids)
+        for i in order[len(short):].tolist():
+            runs.append(np.array(self.segment(words[i], int(keys[i]), rate), np.int64))
+            lengths[i] = len(runs[-1])
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = np.cumsum(lengths[order]) - lengths[order]
+        return np.concatenate(runs).astype(np.int32), starts, lengths
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, whatever merges were dropped."""
@@ -230,8 +237,7 @@ def encode_task(model: PieceModel, seed: int, rate: float) -> Callable[[Iterator
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text or "" for text in batch.column(2).to_pylist()]
-            variants = batch.column(1).to_numpy(zero_copy_only=False) % VARIANTS
-            coded = model.encode(texts, variants, seed, rate)
+            coded = model.encode(texts, batch.column(1).to_numpy(zero_copy_only=False), seed, rate)
             restored = [model.decode(ids.tolist()) == text for text, ids in zip(texts, coded)]
             for at in range(0, len(texts), 500):
                 part = coded[at:at + 500]

@@ -165,6 +165,18 @@ def test_quality_limits_follow_the_usual_texts(spark):
     assert {r.doc_id for r in found.where("NOT kept AND NOT base_failed").collect()} == {300, 301}
 
 
+def test_every_occurrence_of_a_word_drops_its_own_merges():
+    model = pieces.PieceModel.load(tokenizer_path("piece_bpe_32k.model"))
+    word = " information"
+    ids = model.encode(["information" + word * 999] * 2, np.array([1, 2]), 3, 0.3)
+    ways = set()
+    for text in ids:
+        assert model.decode(text.tolist()) == "information" + word * 999
+        shown = b"|".join(model.pieces[i] for i in text.tolist()).split(b" ")[1:]
+        ways |= set(shown)
+    assert len(ways) > 8 and ids[0].tolist() != ids[1].tolist()
+
+
 def test_sentence_pieces_decode_whatever_was_dropped(docs, none):
     import sentencepiece
 
