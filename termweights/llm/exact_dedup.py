@@ -5,7 +5,8 @@ A streaming aggregation keeps one state entry for each SHA-256 digest: the
 identifier and the content locator of the copy to keep, and the number of
 copies. The state is keyed, lives in RocksDB on the executors' disks with its
 changelog in the shared checkpoint folder, and never expires, so later
-deliveries are still compared with the very first one. A digest seen twice is
+deliveries are still compared with the very first one; their texts are kept
+beside the state for that. A digest seen twice is
 only a hit: the full texts are compared, and a text that differs in spite of
 an equal digest goes to a group of its own.
 
@@ -16,6 +17,7 @@ adaptive execution can split.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -60,14 +62,15 @@ def land(docs: DataFrame, digest: Column | None = None, text: str = "text", doc_
     """``docs`` written as ``(locator, doc_id, digest, row)``.
 
     ``row`` holds all columns of the input, so their names can't clash with
-    the operator's own. ``locator`` is unique for each row and fixed once written.
+    the operator's own. ``locator`` is unique for each row of all deliveries,
+    larger for later ones, and fixed once written.
     """
     return parked(
         docs.select(
             F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
             F.col(doc_id).alias("doc_id"),
             (F.sha2(normalised(text), 256) if digest is None else digest).alias("digest"),
-        ).withColumn("locator", F.monotonically_increasing_id()),
+        ).withColumn("locator", F.struct(F.lit(time.time_ns()).alias("delivery"), F.monotonically_increasing_id().alias("place"))),
         "landed-documents",
     )
 
@@ -82,7 +85,7 @@ def stream_digests(spark: SparkSession, source: str, schema, state_dir: str) ->
     state = (
         spark.readStream.schema(schema).parquet(source)
         .groupBy("digest").agg(F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("copies"))
-        .select("digest", "keep.*", "copies")
+        .select("digest", "keep.doc_id", "keep.locator.*", "copies")
     )
     with settings(spark, STATE_STORE):
         query = (
@@ -91,8 +94,8 @@ def stream_digests(spark: SparkSession, source: str, schema, state_dir: str) ->
         )
         query.awaitTermination()
     kind = schema["doc_id"].dataType.simpleString()
-    changes = log.read(f"digest string, doc_id {kind}, locator bigint, copies bigint")
-    newest = F.max_by(F.struct("doc_id", "locator", "copies"), "batch_id").alias("newest")
+    changes = log.read(f"digest string, doc_id {kind}, delivery bigint, place bigint, copies bigint")
+    newest = F.max_by(F.struct("doc_id", F.struct("delivery", "place").alias("locator"), "copies"), "batch_id").alias("newest")
     return changes.groupBy("digest").agg(newest).select("digest", "newest.*")
 
 
@@ -114,18 +117,28 @@ def deduplicate(landed: DataFrame, state_dir: str | None = None, text: str = "te
     Of equal texts the row with the largest ``doc_id`` stays; among rows that
     share it, the one landed last; a null ``doc_id`` stays only when all are
     null. Null and empty texts are equal. An empty table gives an empty result.
+
+    With the ``state_dir`` of earlier deliveries, their rows count as copies
+    too: ``keep_id`` may name one of them, and ``group_size`` includes them.
     """
     spark = landed.sparkSession
     source = fresh_dir(spark, "digests")
     narrow = landed.select("locator", "doc_id", "digest")
     narrow.write.parquet(source)
     narrow = spark.read.schema(narrow.schema).parquet(source)
+    texts = landed.select("locator", "doc_id", "digest", normalised(F.col("row")[text]).alias("content"))
+    if state_dir:
+        # The stream goes on only from the folder that it began with.
+        source = f"{state_dir}/texts"
+        texts.write.mode("append").parquet(source)
+        texts = spark.read.schema(texts.schema).parquet(source)
     state = stream_digests(spark, source, narrow.schema, state_dir or fresh_dir(spark, "digest-state"))
     hits = state.where("copies > 1")
 
-    content = maybe_among(landed, hits, "digest").select(
-        "locator", "doc_id", "digest", normalised(F.col("row")[text]).alias("content")
-    )
+    content = maybe_among(texts, hits, "digest")
+    if state_dir:
+        # A delivery that is given again after a failure has its texts there twice.
+        content = content.dropDuplicates(["locator"])
     first = content.join(hits.select("locator"), "locator", "left_semi")
     compared = parked(
         content.join(first.select("digest", F.col("content").alias("known")), "digest")

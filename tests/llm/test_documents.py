@@ -64,6 +64,17 @@ def test_exact_copies(docs, none):
     assert exact_dedup.drop_exact_copies(none).count() == 0
 
 
+def test_later_deliveries_are_compared_with_earlier_ones(spark, scratch):
+    shape, state = "doc_id long, text string", os.path.join(scratch, "state")
+    first = [(5, "one"), (6, "two"), (7, "three")]
+    second = [(1, "ONE"), (2, "new"), (3, "new"), (9, "two")]
+    exact_dedup.deduplicate(exact_dedup.land(spark.createDataFrame(first, shape)), state).collect()
+    found = exact_dedup.deduplicate(exact_dedup.land(spark.createDataFrame(second, shape)), state).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
+        (1, 5, 2, False), (2, 3, 2, False), (3, 3, 2, True), (9, 9, 2, True)
+    ]
+
+
 def test_equal_digests_of_different_texts_stay_apart(spark, docs):
     # A digest of one letter makes nearly every text collide.
     from pyspark.sql import functions as F
