@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import exact_dedup, html_text, language, packing, pieces, quality, quality_rules, simhash, toxicity
+from termweights.llm import (
+    exact_dedup, host_trust, html_text, language, packing, pieces, prefix_trie, quality, quality_rules, repeats, simhash, toxicity,
+)
 from termweights.llm.tables import fold, parked, table
 
 END_OF_DOCUMENT = 2
@@ -101,3 +103,36 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids with a tenth of the merges dropped, and whether they decode to its text."""
     coded = pieces.encode_documents(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, and digests of all its runs and of the text without repeats."""
+    found = repeats.periodic_runs(docs)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("longest", repeats.longest_run()).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.concat(listed, F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+#: Hosts, beginnings of paths and what happens to pages below them.
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the rule that fits its address, or what the links between hosts say where none does."""
+    return host_trust.judge_pages(table(spark, folder, "pages"), URL_RULES)
+
+
+def trie_report(talks: DataFrame) -> DataFrame:
+    """Every node of the prefix trie of gathered conversations, named by its smallest member and its depth."""
+    trie = prefix_trie.build_trie(talks)
+    nodes = prefix_trie.with_parents(trie.nodes).join(prefix_trie.ends_digests(trie), "node", "left")
+    return nodes.select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
