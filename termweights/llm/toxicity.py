@@ -2,14 +2,14 @@
 
 Every example is a TF-IDF vector over all of its words, with document
 frequencies from the whole corpus. Beginnings of words that toxic examples use
-significantly more often than others are terms too and weigh more, so one term
-covers the inflected forms of a stem, and an insult counts for more than the
-topic around it. Every text is compared with every example: words that few
-examples contain are looked up in posting lists, common ones in full columns.
-
-The neighbours vote on the score, close ones much more: a copy of an example
-outvotes all distant neighbours. Votes are drawn slightly towards the share of
-toxic examples. The neighbours are returned as evidence.
+significantly more often than others are terms too, so one term covers the
+inflected forms of a stem; they are weighted like any other. A block-max index
+finds the nearest examples of every text.
+
+These vote on the score, close ones much more: a copy of an example outvotes
+all distant neighbours. How many votes make a text toxic depends on how rare
+toxic examples are, so votes become probabilities through a curve fitted to
+examples that are judged by all others. The neighbours are returned as evidence.
 """
 
 from __future__ import annotations
@@ -17,24 +17,26 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termweights.llm.block_index import BlockIndex
 from termweights.llm.tables import parked, sampled
 
 EXAMPLES = 20_000
 TERMS = 4_000
 SHORTEST, LONGEST = 3, 8
-NEIGHBOURS = 10
-#: How many times the weight of a plain word a beginning that marks toxic examples has.
-MARKED = 30.0
-#: A term is common when more than one of this many examples contain it.
-COMMON = 10
+NEIGHBOURS = 20
+#: Examples that are judged by the others to turn votes into probabilities.
+JUDGED = 2_000
+#: Texts that are compared with the examples together.
+GROUP = 200
 ERROR = 0.01
 TOXIC = 0.5
 WORD = re.compile(r"[^\W_]+")
@@ -129,92 +131,66 @@ def term_hash(term: str) -> int:
     return xxhash.xxh64_intdigest(term.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-@dataclass
-class ExampleIndex:
-    """The vectors of all examples by term.
+def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The slope and middle of the logistic curve that turns ``votes`` from 0 to 1 into probabilities of label 1.
 
-    The postings of term ``t`` lie from ``starts[t]`` to ``starts[t + 1]`` in ``examples`` and ``weights``.
+    No votes at all are taken as one example without the label, all votes as one with it.
     """
-
-    starts: np.ndarray
-    examples: np.ndarray
-    weights: np.ndarray
-    size: int
-
-    @classmethod
-    def build(cls, vectors: list[tuple[np.ndarray, np.ndarray]]) -> ExampleIndex:
-        terms = np.concatenate([np.empty(0, np.int64), *[t for t, _ in vectors]])
-        weights = np.concatenate([np.empty(0), *[w for _, w in vectors]])
-        examples = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])
-        order = np.argsort(terms, kind="stable")
-        starts = np.searchsorted(terms[order], np.arange(terms.max(initial=-1) + 2))
-        return cls(starts, examples[order], weights[order], len(vectors))
-
-    def searcher(self) -> Searcher:
-        return Searcher(self)
-
-
-class Searcher:
-    """Finds the nearest examples; holds the weights of common terms for all examples side by side."""
-
-    def __init__(self, index: ExampleIndex):
-        self.index = index
-        self.sizes = np.diff(index.starts)
-        self.common = {}
-        for term in np.flatnonzero(self.sizes * COMMON > index.size).tolist():
-            part = slice(index.starts[term], index.starts[term + 1])
-            self.common[term] = np.bincount(index.examples[part], index.weights[part], index.size)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the largest cosine above 0 and the cosines; the earlier example wins a tie."""
-        index, sizes = self.index, self.sizes[terms]
-        common = sizes * COMMON > index.size
-        runs, ends = sizes[~common], np.cumsum(sizes[~common])
-        at = np.arange(runs.sum()) + np.repeat(index.starts[terms[~common]] - ends + runs, runs)
-        cosines = np.bincount(index.examples[at], np.repeat(weights[~common], runs) * index.weights[at], index.size).astype(float)
-        for term, weight in zip(terms[common].tolist(), weights[common].tolist()):
-            cosines += weight * self.common[term]
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-        examples = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-9))
-        cosines = np.round(cosines[examples], 9)
-        top = np.lexsort((examples, -cosines))[:k]
-        return examples[top], cosines[top]
+    votes, labels = np.r_[0.0, 1.0, votes], np.r_[0.0, 1.0, labels]
+    slope, middle = (a.ravel() for a in np.meshgrid([4.0, 8.0, 16.0, 32.0], np.linspace(0.05, 0.95, 91)))
+    against = np.where(labels == 1, -1, 1)
+    loss = np.logaddexp(0, against * slope[:, None] * (votes - middle[:, None])).mean(axis=1)
+    return slope[loss.argmin()], middle[loss.argmin()]
 
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples under an index, the hashes and weights of their terms, and the share of toxic examples."""
+    """Labelled examples under an index, the hashes and weights of their terms, and the curve from votes to scores."""
 
     marks: list[str]
     terms: np.ndarray
     idf: np.ndarray
-    index: ExampleIndex
-    ids: list
+    index: BlockIndex
+    ids: np.ndarray
     labels: np.ndarray
-    share: float
     id_type: str
+    slope: float = 4.0
+    middle: float = 0.5
 
-    def judge(self, searcher: Searcher, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[float, list]:
-        examples, cosines = searcher.nearest(terms, weights, k)
-        if not len(examples):
-            # Nothing speaks against a text that has no word in common with any example.
-            return min(0.49, self.share), []
-        votes = 1 / (1.1 - np.minimum(cosines, 1.0)) ** 2
-        score = (votes @ self.labels[examples] + self.share) / (votes.sum() + 1)
-        return float(score), [self.ids[i] for i in examples]
+    def neighbours(self, texts: Sequence[str | None], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nearest examples of each text and their cosines."""
+        counter = TermCounter(self.marks)
+        for start in range(0, len(texts), GROUP):
+            part = [weighted(*known(*counter.count(text), self.terms), self.idf) for text in texts[start:start + GROUP]]
+            yield from self.index.nearest(part, k)
+
+    def votes(self, examples: np.ndarray, cosines: np.ndarray) -> float:
+        """The toxic share of the neighbours' votes; a text that has no word in common with any example has none."""
+        weights = 1 / (1.02 - np.minimum(cosines, 1.0))
+        return float(weights @ self.labels[examples] / weights.sum()) if len(examples) else 0.0
 
     def scorer(self, k: int = NEIGHBOURS) -> Callable[[Column], Column]:
         """A column function giving each text's ``score`` and the ids of its ``nearest`` examples."""
 
         @F.pandas_udf(f"score double, nearest array<{self.id_type}>")
         def column(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            counter, searcher = TermCounter(self.marks), self.index.searcher()
             for texts in frames:
-                judged = [self.judge(searcher, *weighted(*known(*counter.count(text), self.terms), self.idf), k) for text in texts]
-                yield pd.DataFrame({"score": [s for s, _ in judged], "nearest": [n for _, n in judged]})
+                found = list(self.neighbours(texts.tolist(), k))
+                votes = np.array([self.votes(*near) for near in found])
+                scores = 1 / (1 + np.exp(-self.slope * (votes - self.middle)))
+                yield pd.DataFrame({"score": scores, "nearest": [self.ids[examples].tolist() for examples, _ in found]})
 
         return column
 
+    def judge_examples(self, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The votes on examples by all examples but themselves."""
+        for frame in frames:
+            votes = []
+            for own, (examples, cosines) in zip(frame["doc_id"], self.neighbours(frame["text"].tolist(), NEIGHBOURS + 1)):
+                others = self.ids[examples] != own
+                votes.append(self.votes(examples[others], cosines[others]))
+            yield pd.DataFrame({"votes": votes, "label": frame["label"]})
+
 
 def known(hashes: np.ndarray, counts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in the sorted ``terms`` of those hashes that are there, and their counts."""
@@ -257,29 +233,40 @@ def frequencies_task(marks: list[str], terms: np.ndarray) -> Callable[[Iterator[
     return run
 
 
+def entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The example, term and count of every entry of the ``terms`` and ``counts`` lists of ``rows``."""
+    lists = rows["terms"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.empty(0, int)
+    return np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy(), rows["counts"].combine_chunks().flatten().to_numpy()
+
+
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, limit: int = TERMS) -> ToxicityModel:
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
     About ``examples`` labelled rows, chosen by a hash of their id, are used,
     which bounds the index that every task gets; at most ``limit`` beginnings
-    of words are marked. Rows with a null or another label are ignored. Without
-    toxic examples every text gets a low score.
+    of words are marked. Rows with a null or another label are ignored, and so
+    are examples with a null id. Without toxic examples, or any at all, every
+    text gets a low score. Repeated rows are examples of their own; null and
+    empty texts have no neighbours. Other columns are not looked at.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     chosen = sampled(labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)"), examples)
     rows = parked(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
     marks = choose_terms(rows, limit)
-    found = rows.mapInPandas(counts_task(marks), f"doc_id {kind}, label int, terms array<long>, counts array<long>").toArrow().to_pandas()
-    found = found.sort_values("doc_id", kind="stable").reset_index(drop=True)
-    terms = np.unique(np.concatenate([np.empty(0, np.int64), *found["terms"]]))
+    shape = f"doc_id {kind}, label int, terms array<long>, counts array<long>"
+    found = rows.mapInPandas(counts_task(marks), shape).toArrow().sort_by("doc_id")
+    example, hashes, counts = entries(found)
+    terms, places = np.unique(hashes, return_inverse=True)
     # The last place counts the documents themselves.
     seen = np.zeros(len(terms) + 1)
-    counted = docs.select("text").mapInPandas(frequencies_task(marks, terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    seen[counted["term"].to_numpy(int)] = counted["n"]
+    counted = docs.select("text").mapInPandas(frequencies_task(marks, terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    seen[counted["term"].to_numpy()] = counted["n"].to_numpy()
     idf = np.log(1 + seen[-1] / np.maximum(seen[:-1], 1))
-    idf[np.isin(terms, TermCounter(marks).marks)] *= MARKED
-    vectors = [weighted(*known(t, c, terms), idf) for t, c in zip(found["terms"], found["counts"])]
-    toxic, n = int(found["label"].sum()), len(found)
-    return ToxicityModel(
-        marks, terms, idf, ExampleIndex.build(vectors), found["doc_id"].tolist(), found["label"].to_numpy(float), (toxic + 0.5) / (n + 1), kind,
-    )
+    weights = (1 + np.log(counts)) * idf[places]
+    weights /= np.sqrt(np.bincount(example, weights**2, len(found)))[example]
+    index = BlockIndex.build(example, places, weights, len(found), len(terms))
+    model = ToxicityModel(marks, terms, idf, index, found["doc_id"].to_numpy(), found["label"].to_numpy().astype(float), kind)
+    judged = sampled(rows, JUDGED).mapInPandas(model.judge_examples, "votes double, label int").toArrow()
+    model.slope, model.middle = calibrate(judged["votes"].to_numpy(), judged["label"].to_numpy())
+    return model

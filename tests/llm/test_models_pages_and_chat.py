@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from termweights.llm import chat, html_text, jobs, language, quality, toxicity
+from termweights.llm.block_index import BlockIndex
 from termweights.llm.jobs import tokenizer_path
 
 
@@ -63,22 +64,30 @@ def test_marks_are_found_when_half_of_the_labels_are_toxic(spark):
     assert any("zurgle".startswith(mark) for mark in toxicity.choose_terms(docs))
 
 
-def test_example_index_finds_the_same_neighbours_as_all_cosines():
+def test_block_index_finds_the_same_neighbours_as_all_cosines():
     rng = np.random.default_rng(5)
-    vectors = []
-    for _ in range(700):
-        terms = np.sort(rng.choice(40, rng.integers(1, 6), replace=False))
-        weights = rng.integers(1, 4, len(terms)).astype(float)
-        vectors.append((terms, weights / np.sqrt((weights**2).sum())))
-    dense = np.zeros((700, 40))
-    for i, (terms, weights) in enumerate(vectors):
-        dense[i, terms] = weights
-    index = toxicity.ExampleIndex.build(vectors).searcher()
-    for i in range(0, 700, 35):
-        cosines = np.round(dense @ dense[i], 9)
-        want = np.lexsort((np.arange(700), -cosines))[:10]
-        examples, found = index.nearest(*vectors[i], 10)
-        assert np.allclose(found, cosines[want]) and set(examples[found > found[-1]]) <= set(want)
+    dense = np.zeros((700, 300))
+    for row in dense:
+        # Two subjects with words of their own, some words that all use, and many rare ones.
+        words = np.r_[rng.choice(20, 6), 20 + 20 * rng.integers(2) + rng.choice(20, 6), rng.choice(np.arange(60, 300), 4)]
+        row[words[:rng.integers(1, 17)]] = rng.integers(1, 4)
+    dense[5] = dense[600]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index = BlockIndex.build(*np.nonzero(dense), dense[dense > 0], *dense.shape)
+    assert (index.column >= 0).any() and (index.column < 0).any()
+    texts = [(np.flatnonzero(row), row[row > 0]) for row in dense[::7]] + [(np.empty(0, int), np.empty(0))]
+    for (terms, weights), (examples, found) in zip(texts, index.nearest(texts, 10)):
+        cosines = np.round(dense[:, terms] @ weights, 9)
+        want = [i for i in np.lexsort((np.arange(700), -cosines))[:10] if cosines[i] > 0]
+        assert examples.tolist() == want and np.allclose(found, cosines[want])
+    assert BlockIndex.build(*np.nonzero(np.zeros((0, 3))), np.empty(0), 0, 3).nearest(texts[:1], 10)[0][0].size == 0
+
+
+def test_votes_become_probabilities():
+    votes, labels = np.r_[np.full(90, 0.1), np.full(10, 0.3)], np.r_[np.zeros(90), np.ones(10)]
+    slope, middle = toxicity.calibrate(votes, labels)
+    assert 0.1 < middle < 0.3 and slope > 0
+    assert toxicity.calibrate(votes, np.zeros(100))[1] > 0.3
 
 
 def test_code_lengths_follow_escape_probabilities():
