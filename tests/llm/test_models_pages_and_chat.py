@@ -126,6 +126,63 @@ def test_page_texts(spark):
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_articles_are_read_whatever_stands_around_them():
+    # Made-up pages whose names only look like those of sidebars, comments or searches.
+    text = "Title & more\nFirst bold text goes on.\nSecond <p> énd."
+    for page in (
+        f"<div class='wrap has-sidebar'><article>{ARTICLE}</article></div>", f"<body class=no-sidebar><div class='no-sidebar'>{ARTICLE}</div>",
+        f"<article id='comment-on-the-budget'>{ARTICLE}</article>", f"<article data-id='share-12'>{ARTICLE}</article>",
+        f"<div class=category-search>{ARTICLE}</div>", f"<form><nav>Menu</nav><article>{ARTICLE}</article></form>",
+        f"<article>{ARTICLE}</article><aside><article><p>Teaser</p></article></aside>",
+        f"<article>{ARTICLE}</article><div class=comment-list><article class='comment-body'>{'A long reply. ' * 50}</article></div>",
+        f"<div class=post>{ARTICLE}</div><div id=comments><article>{'A long reply. ' * 50}</article></div>",
+    ):
+        assert html_text.main_text(page) == text
+
+
+def slow_text(html):
+    """The text of an article element by the standard library's parser, block by block."""
+    from html.parser import HTMLParser
+
+    class Reader(HTMLParser):
+        inside, parts = False, [""]
+
+        def handle_starttag(self, tag, attributes):
+            self.inside |= tag == "article"
+            self.parts = [*self.parts, ""] if tag not in html_text.INLINE else [*self.parts[:-1], self.parts[-1] + " " * (tag == "br")]
+
+        def handle_endtag(self, tag):
+            self.inside &= tag != "article"
+            self.parts = [*self.parts, ""] if tag not in html_text.INLINE else self.parts
+
+        def handle_data(self, data):
+            self.parts[-1] += data if self.inside else ""
+
+    reader = Reader()
+    reader.feed(html)
+    return "\n".join(" ".join(part.split()) for part in reader.parts if part.strip())
+
+
+def test_pages_equal_those_of_a_plain_parser(spark):
+    base = data_dir("sf0.001")
+    pages = {r.page_id: r.html for r in spark.read.parquet(f"{base}/pages.parquet").collect()}
+    found = {r.page_id: (r.text, r.n_chars) for r in jobs.page_texts(spark, base).collect()}
+    assert found == {i: (slow_text(html or ""), len(slow_text(html or ""))) for i, html in pages.items()}
+
+
+def test_open_tags_take_time_in_proportion():
+    import time
+
+    for piece in ("<div><b>x", "<a href='x", "<script", "<ul><li>x", "</div><p>x"):
+        took = []
+        for count in (4_000, 32_000):
+            start = time.process_time()
+            html_text.main_text(piece * count)
+            took.append(time.process_time() - start)
+        # Eight times the length; sixty-four times the time would be the square.
+        assert took[1] < 24 * took[0] + 0.5
+
+
 def test_headline_and_lead_outside_the_content_box_stay():
     long = "All the rest of the story. " * 40
     page = f"<body><article><h1>Head</h1><p>Lead.</p><div class=content><p>{long}</p></div></article><p>Else</p></body>"
