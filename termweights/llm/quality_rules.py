@@ -3,7 +3,7 @@
 Fixed base rules drop texts that are too short or mostly repeat themselves.
 For the rest, each measure is compared with what is usual where the text comes
 from: a KLL quantile sketch for every language and source gives the middle and
-an upper quantile of the measure, and a text fails when it lies far beyond
+the upper quartile of the measure, and a text fails when it lies far beyond
 them. The sketches merge, so a source with few documents uses the sketch of
 its whole language.
 
@@ -23,13 +23,11 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 #: Sources with fewer documents use the quantiles of their language.
 OWN_SKETCH = 200
-#: For each measure: an upper quantile, how many times its distance from the middle a text may lie above the middle, and
-#: the least distance that is assumed, for sources where all texts are alike. Most texts have no repeats at all, so for
-#: those measures only the far end of the sketch tells what is usual.
-MEASURES = {
-    "symbol_share": (0.75, 10.0, 0.001), "copied_line_share": (0.99, 3.0, 0.02),
-    "repeated_share": (0.99, 3.0, 0.02), "word_length": (0.75, 10.0, 0.05),
-}
+#: For each measure, how many times the distance from the middle to the upper quartile a text may lie above the middle, and
+#: the least distance that is assumed. Measures are logarithms of rates that count half a case more than there is, so they vary
+#: among clean texts too, by length, and the sketches decide; the least distance only serves sources where all texts are alike.
+MEASURES = {"symbols": (6.0, 0.2), "copied_lines": (10.0, 0.2), "repeated_words": (10.0, 0.2), "word_length": (12.0, 0.01)}
+UPPER = 0.75
 #: Size of a sketch; its quantiles are right to about 0.3% of the rows.
 SKETCH = 1000
 
@@ -88,8 +86,8 @@ def thresholds(rows: DataFrame) -> DataFrame:
     def limit(measure: str) -> Column:
         sketch = F.when(F.col("n") >= OWN_SKETCH, F.col(measure)).otherwise(F.col(f"all_{measure}"))
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        quantile, reach, least = MEASURES[measure]
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(quantile))
+        reach, least = MEASURES[measure]
+        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(UPPER))
         return (middle + reach * F.greatest(upper - middle, F.lit(least))).alias(f"{measure}_limit")
 
     return sketches.join(merged, "lang").select("lang", "source", *[limit(m) for m in MEASURES])
@@ -102,15 +100,15 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     or source is a group of its own. Repeated rows are judged alike, and an
     empty table gives an empty result.
     """
-    share = lambda count, of: F.col(count) / F.greatest(F.col(of), F.lit(1))
+    rate = lambda count, of: F.log((F.col(count) + 0.5) / (F.col(of) + 1))
     rows = docs.select(
         "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
         measured("text").alias("counts"),
     )
     rows = parked(rows.select("doc_id", "lang", "source", "counts.*"), "measured-documents").select(
         "*",
-        share("n_symbols", "word_chars").alias("symbol_share"), share("n_dup_lines", "n_lines").alias("copied_line_share"),
-        share("n_repeat_words", "n_words").alias("repeated_share"), share("word_chars", "n_words").alias("word_length"),
+        rate("n_symbols", "word_chars").alias("symbols"), rate("n_dup_lines", "n_lines").alias("copied_lines"),
+        rate("n_repeat_words", "n_words").alias("repeated_words"), rate("word_chars", "n_words").alias("word_length"),
         ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))).alias("base_failed"),
     )
     usual = all_of(*[F.col(m) <= F.col(f"{m}_limit") for m in MEASURES])
