@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweights.llm.tables import parked
-from termweights.llm.tokens import encoder, read_vocabulary
+from termweights.llm.tokens import encoder, read_added, read_vocabulary
 
 SEQUENCE = 1024
 GROUP = 60_000
@@ -36,11 +36,11 @@ def cut(n: int, length: int) -> list[tuple[int, int]]:
     return [(0, first), *[(start, length) for start in range(first, n, length)]]
 
 
-def pieces_task(vocabulary: dict[bytes, int], end: int, length: int) -> Callable:
+def pieces_task(vocabulary: dict[bytes, int], added: dict[str, int], end: int, length: int) -> Callable:
     """Arrow batches of ``(doc_id, text)`` to batches of pieces with their token ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = encoder(vocabulary, added)
         for batch in batches:
             rows, piece, starts, ids, size = [], [], [], [], 0
 
@@ -78,7 +78,7 @@ def pieces(docs: DataFrame, tokenizer: str, end: int, length: int = SEQUENCE) ->
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        pieces_task(read_vocabulary(tokenizer), end, length), f"doc_id {kind}, piece int, start long, ids binary"
+        pieces_task(read_vocabulary(tokenizer), read_added(tokenizer), end, length), f"doc_id {kind}, piece int, start long, ids binary"
     )
 
 

@@ -26,10 +26,16 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     }
 
 
-def encoder(vocabulary: dict[bytes, int]) -> Callable[[str], list[int]]:
-    """A function from a text to its ids; names of special tokens count as ordinary text."""
+def read_added(path: str) -> dict[str, int]:
+    """The tokens of a ``tokenizer.json`` file that stand for a whole string of text, such as an end mark, and their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file).get("added_tokens", [])}
+
+
+def encoder(vocabulary: dict[bytes, int], added: dict[str, int] | None = None) -> Callable[[str], list[int]]:
+    """A function from a text to its ids; strings that are not in ``added`` count as ordinary text."""
     import tiktoken
 
-    return tiktoken.Encoding(
-        "byte-level", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={}
-    ).encode_ordinary
+    added = added or {}
+    encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens=added)
+    return (lambda text: encoding.encode(text, allowed_special="all")) if added else encoding.encode_ordinary

@@ -176,6 +176,17 @@ def test_quality_limits_follow_the_usual_texts(spark):
     assert {r.doc_id for r in found.where("NOT kept AND NOT base_failed").collect()} == {300, 301}
 
 
+def test_sketches_and_not_the_least_distances_decide(spark, monkeypatch):
+    from conftest import data_dir
+
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet")
+    dropped = {r.doc_id for r in quality_rules.apply_rules(docs).where("NOT kept AND NOT base_failed").collect()}
+    monkeypatch.setattr(quality_rules, "MEASURES", {m: (reach, least / 10) for m, (reach, least) in quality_rules.MEASURES.items()})
+    assert dropped == {r.doc_id for r in quality_rules.apply_rules(docs).where("NOT kept AND NOT base_failed").collect()}
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet").collect()}
+    assert not [i for i in dropped if labels.get(i) == 1] and len([i for i in dropped if labels.get(i) == 0]) > 250
+
+
 def test_every_occurrence_of_a_word_drops_its_own_merges():
     model = pieces.PieceModel.load(tokenizer_path("piece_bpe_32k.model"))
     word = " information"
@@ -209,7 +220,11 @@ def test_token_ids_equal_those_of_the_tokenizer_library():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer_path())
-    library.encode_special_tokens = True
-    encode = tokens.encoder(tokens.read_vocabulary(tokenizer_path()))
-    for text in ["", "it's  a\n\n test", "<|endoftext|>", "é　字 🙂 12x", *[t or "" for _, t, *_ in documents()]]:
+    vocabulary = tokens.read_vocabulary(tokenizer_path())
+    encode, plain = tokens.encoder(vocabulary, tokens.read_added(tokenizer_path())), tokens.encoder(vocabulary)
+    texts = ["", "it's  a\n\n test", "a<|endoftext|> b <|endoftext|><|endoftext|>", "é　字 🙂 12x", *[t or "" for _, t, *_ in documents()]]
+    for text in texts:
         assert encode(text) == library.encode(text, add_special_tokens=False).ids
+    library.encode_special_tokens = True
+    for text in texts:
+        assert plain(text) == library.encode(text, add_special_tokens=False).ids
