@@ -19,15 +19,17 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweights.llm.block_index import BlockIndex
 from termweights.llm.tables import parked, sampled
+from termweights.llm.words import code_words
 
 EXAMPLES = 20_000
 TERMS = 4_000
@@ -96,32 +98,39 @@ def choose_terms(examples: DataFrame, limit: int = TERMS, error: float = ERROR)
     return [t for t in seen if seen.get(t[:-1]) != seen[t]]
 
 
-class TermCounter:
-    """Counts the terms of whole texts: every word, and the marked beginnings of words."""
-
-    def __init__(self, marks: list[str]):
-        import ahocorasick
-
-        self.marks = np.array([term_hash(f"{mark}-") for mark in marks], np.int64)
-        self.automaton = ahocorasick.Automaton()
-        for i, mark in enumerate(marks):
-            self.automaton.add_word(mark, (i, len(mark)))
-        if marks:
-            self.automaton.make_automaton()
-
-    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of a text's terms in ascending order, and how often each occurs."""
-        text = (text or "").lower()
-        words = Counter(WORD.findall(text))
-        found: Counter[int] = Counter()
-        if len(self.marks):
-            for end, (mark, size) in self.automaton.iter(text):
-                start = end - size
-                if start < 0 or not text[start].isalnum():
-                    found[mark] += 1
-        terms = np.r_[np.fromiter(map(term_hash, words), np.int64, len(words)), self.marks[list(found)]]
-        order = np.argsort(terms)
-        return terms[order], np.array([*words.values(), *found.values()], np.int64)[order]
+class Terms(NamedTuple):
+    """What texts say: text ``text[i]`` has term ``code[i]`` ``count[i]`` times, and ``hashes`` holds each term's hash."""
+
+    text: np.ndarray
+    code: np.ndarray
+    count: np.ndarray
+    hashes: np.ndarray
+
+    def split(self, values: np.ndarray, texts: int) -> list[np.ndarray]:
+        """``values``, one for each entry, by text."""
+        return np.split(values, np.searchsorted(self.text, np.arange(1, texts)))
+
+
+def read_terms(texts: Sequence[str | None], marks: list[str]) -> Terms:
+    """The terms of whole texts: every word, and the marked beginnings of words. Each distinct word is looked at once."""
+    words, coded = code_words([(text or "").lower() for text in texts], WORD.findall)
+    text = np.repeat(np.arange(len(coded)), [len(codes) for codes in coded])
+    code = np.concatenate([np.empty(0, np.int32), *coded]).astype(np.int64)
+    number = {mark: len(words) + i for i, mark in enumerate(marks)}
+    starts = {mark[:SHORTEST] for mark in marks}
+    begun = [
+        (i, number[word[:n]]) for i, word in enumerate(words) if word[:SHORTEST] in starts
+        for n in range(SHORTEST, min(len(word), LONGEST) + 1) if word[:n] in number
+    ]
+    if begun:
+        word, mark = np.array(begun).T
+        first, last = np.searchsorted(word, code), np.searchsorted(word, code, "right")
+        at = np.arange((last - first).sum()) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)
+        text, code = np.r_[text, np.repeat(text, last - first)], np.r_[code, mark[at]]
+    size = len(words) + len(marks)
+    key, count = np.unique(text * size + code, return_counts=True)
+    hashes = np.fromiter(map(term_hash, [*words, *[f"{mark}-" for mark in marks]]), np.int64, size)
+    return Terms(key // max(size, 1), key % max(size, 1), count, hashes)
 
 
 def term_hash(term: str) -> int:
@@ -143,31 +152,49 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return slope[loss.argmin()], middle[loss.argmin()]
 
 
+def example_index(examples: dict) -> BlockIndex:
+    """The index of the examples, built where it is first needed and kept there: its entries are much smaller than its blocks."""
+    if "index" not in examples:
+        terms = np.repeat(np.arange(len(examples["terms"])), np.diff(examples["starts"]))
+        weights = examples["weights"].astype(float)
+        examples["index"] = BlockIndex.build(examples["examples"].astype(int), terms, weights, len(examples["ids"]), len(examples["terms"]))
+    return examples["index"]
+
+
 @dataclass
 class ToxicityModel:
-    """Labelled examples under an index, the hashes and weights of their terms, and the curve from votes to scores."""
+    """Labelled examples in a broadcast, and the curve from votes to scores.
+
+    The broadcast holds plain arrays: ``terms``, the sorted hashes of the
+    examples' terms, and ``idf``, their weights; ``examples`` and ``weights``,
+    the entries of all vectors, those of term ``t`` from ``starts[t]`` to
+    ``starts[t + 1]``; and the ``ids`` and ``labels`` of the examples.
+    """
 
     marks: list[str]
-    terms: np.ndarray
-    idf: np.ndarray
-    index: BlockIndex
-    ids: np.ndarray
-    labels: np.ndarray
+    shared: Broadcast
     id_type: str
     slope: float = 4.0
     middle: float = 0.5
 
     def neighbours(self, texts: Sequence[str | None], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The nearest examples of each text and their cosines."""
-        counter = TermCounter(self.marks)
+        known = self.shared.value
+        index = example_index(known)
         for start in range(0, len(texts), GROUP):
-            part = [weighted(*known(*counter.count(text), self.terms), self.idf) for text in texts[start:start + GROUP]]
-            yield from self.index.nearest(part, k)
+            group = texts[start:start + GROUP]
+            found = read_terms(group, self.marks)
+            place = places(found.hashes, known["terms"])[found.code]
+            found = found._replace(text=found.text[place >= 0], count=found.count[place >= 0])
+            place = place[place >= 0]
+            weights = (1 + np.log(found.count)) * known["idf"][place]
+            weights /= np.sqrt(np.bincount(found.text, weights**2, len(group)))[found.text]
+            yield from index.nearest(list(zip(found.split(place, len(group)), found.split(weights, len(group)))), k)
 
     def votes(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the neighbours' votes; a text that has no word in common with any example has none."""
         weights = 1 / (1.02 - np.minimum(cosines, 1.0))
-        return float(weights @ self.labels[examples] / weights.sum()) if len(examples) else 0.0
+        return float(weights @ self.shared.value["labels"][examples] / weights.sum()) if len(examples) else 0.0
 
     def scorer(self, k: int = NEIGHBOURS) -> Callable[[Column], Column]:
         """A column function giving each text's ``score`` and the ids of its ``nearest`` examples."""
@@ -178,7 +205,7 @@ class ToxicityModel:
                 found = list(self.neighbours(texts.tolist(), k))
                 votes = np.array([self.votes(*near) for near in found])
                 scores = 1 / (1 + np.exp(-self.slope * (votes - self.middle)))
-                yield pd.DataFrame({"score": scores, "nearest": [self.ids[examples].tolist() for examples, _ in found]})
+                yield pd.DataFrame({"score": scores, "nearest": [self.shared.value["ids"][examples].tolist() for examples, _ in found]})
 
         return column
 
@@ -187,45 +214,45 @@ class ToxicityModel:
         for frame in frames:
             votes = []
             for own, (examples, cosines) in zip(frame["doc_id"], self.neighbours(frame["text"].tolist(), NEIGHBOURS + 1)):
-                others = self.ids[examples] != own
+                others = self.shared.value["ids"][examples] != own
                 votes.append(self.votes(examples[others], cosines[others]))
             yield pd.DataFrame({"votes": votes, "label": frame["label"]})
 
 
-def known(hashes: np.ndarray, counts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in the sorted ``terms`` of those hashes that are there, and their counts."""
+def places(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The place of each hash in the sorted ``terms``, or -1."""
     if not len(terms):
-        return np.empty(0, np.int64), counts[:0]
+        return np.full(len(hashes), -1)
     at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
-    there = terms[at] == hashes
-    return at[there], counts[there]
-
-
-def weighted(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms and their TF-IDF weights, scaled to length one."""
-    weights = (1 + np.log(counts)) * idf[terms]
-    return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
+    return np.where(terms[at] == hashes, at, -1)
 
 
 def counts_task(marks: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The hashes and counts of each example's terms."""
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TermCounter(marks)
         for frame in frames:
-            counted = [counter.count(text) for text in frame["text"]]
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "label": frame["label"],
-                "terms": [t for t, _ in counted], "counts": [c for _, c in counted],
-            })
+            for start in range(0, len(frame), GROUP):
+                part = frame.iloc[start:start + GROUP]
+                found = read_terms(part["text"].tolist(), marks)
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"], "label": part["label"],
+                    "terms": found.split(found.hashes[found.code], len(part)), "counts": found.split(found.count, len(part)),
+                })
 
     return run
 
 
 def frequencies_task(marks: list[str], terms: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """In how many texts of a task each of ``terms`` occurs; the place after the last counts the texts."""
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, seen = TermCounter(marks), np.zeros(len(terms) + 1, np.int64)
+        seen = np.zeros(len(terms) + 1, np.int64)
         for frame in frames:
-            for text in frame["text"]:
-                seen[known(*counter.count(text), terms)[0]] += 1
+            for start in range(0, len(frame), GROUP):
+                found = read_terms(frame["text"].iloc[start:start + GROUP].tolist(), marks)
+                texts, at = np.bincount(found.code, minlength=len(found.hashes)), places(found.hashes, terms)
+                np.add.at(seen, at[at >= 0], texts[at >= 0])
             seen[-1] += len(frame)
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"term": found, "n": seen[found]})
@@ -233,13 +260,6 @@ def frequencies_task(marks: list[str], terms: np.ndarray) -> Callable[[Iterator[
     return run
 
 
-def entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The example, term and count of every entry of the ``terms`` and ``counts`` lists of ``rows``."""
-    lists = rows["terms"].combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.empty(0, int)
-    return np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy(), rows["counts"].combine_chunks().flatten().to_numpy()
-
-
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, limit: int = TERMS) -> ToxicityModel:
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
@@ -254,19 +274,30 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, limit: int
     chosen = sampled(labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)"), examples)
     rows = parked(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
     marks = choose_terms(rows, limit)
-    shape = f"doc_id {kind}, label int, terms array<long>, counts array<long>"
-    found = rows.mapInPandas(counts_task(marks), shape).toArrow().sort_by("doc_id")
-    example, hashes, counts = entries(found)
-    terms, places = np.unique(hashes, return_inverse=True)
+    shape = f"doc_id {kind}, label int, terms array<long>, counts array<int>"
+    found = rows.mapInPandas(counts_task(marks), shape).toArrow().combine_chunks()
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    number = np.empty(len(order), np.int32)
+    number[order] = np.arange(len(order))
+    hashes, counts = (found[name].combine_chunks() for name in ("terms", "counts"))
+    example = np.repeat(number, np.diff(hashes.offsets.to_numpy())) if len(order) else number
+    hashes, counts = hashes.flatten().to_numpy(), counts.flatten().to_numpy()
+    by_term = np.argsort(hashes, kind="stable")
+    terms, sizes = np.unique(hashes, return_counts=True)
     # The last place counts the documents themselves.
     seen = np.zeros(len(terms) + 1)
     counted = docs.select("text").mapInPandas(frequencies_task(marks, terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     seen[counted["term"].to_numpy()] = counted["n"].to_numpy()
-    idf = np.log(1 + seen[-1] / np.maximum(seen[:-1], 1))
-    weights = (1 + np.log(counts)) * idf[places]
-    weights /= np.sqrt(np.bincount(example, weights**2, len(found)))[example]
-    index = BlockIndex.build(example, places, weights, len(found), len(terms))
-    model = ToxicityModel(marks, terms, idf, index, found["doc_id"].to_numpy(), found["label"].to_numpy().astype(float), kind)
+    idf = np.log(1 + seen[-1] / np.maximum(seen[:-1], 1)).astype(np.float32)
+    example, weights = example[by_term], (1 + np.log(counts[by_term])) * np.repeat(idf, sizes)
+    weights /= np.sqrt(np.bincount(example, weights**2, len(order)))[example]
+    starts = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+    labels = found["label"].to_numpy()[order].astype(float)
+    shared = {
+        "terms": terms, "idf": idf, "starts": starts, "examples": example, "weights": weights.astype(np.float32),
+        "ids": found["doc_id"].to_numpy()[order], "labels": labels,
+    }
+    model = ToxicityModel(marks, docs.sparkSession.sparkContext.broadcast(shared), kind)
     judged = sampled(rows, JUDGED).mapInPandas(model.judge_examples, "votes double, label int").toArrow()
     model.slope, model.middle = calibrate(judged["votes"].to_numpy(), judged["label"].to_numpy())
     return model
