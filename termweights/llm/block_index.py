@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK = 64
+BLOCK = 128
 #: A term is common when more than one of this many examples contain it.
-COMMON = 10
+COMMON = 12
 #: Blocks with the highest bounds that are compared first, to know how near the neighbours are.
 FIRST = 4
-#: Allowance for rounding in sums.
-ROUNDING = 1e-9
+#: Allowance for rounding in the products of blocks, which are only half as precise as the cosines returned.
+ROUNDING = 1e-5
 
 
 @dataclass
@@ -58,19 +58,19 @@ class BlockIndex:
         order[:size] = np.lexsort((heaviest[:, 1], heaviest[:, 0]))
         place = np.empty(size, np.int32)
         place[order[:size]] = np.arange(size)
-        common = np.zeros((len(order), dense.shape[1]))
-        common[place[examples[often]], column[terms[often]]] = weights[often]
+        common = np.zeros((len(order), dense.shape[1]), np.float32)
+        common[:size] = dense[order[:size]]
         rare_terms, rare_places, rare_weights = terms[~often], place[examples[~often]], weights[~often]
         by_term = np.argsort(rare_terms, kind="stable")
         starts = np.r_[0, np.cumsum(np.bincount(rare_terms, minlength=n_terms))]
         most = common.reshape(blocks, BLOCK, -1).max(axis=1) if blocks else np.zeros((0, 0))
-        return cls(order, starts, rare_places[by_term], rare_weights[by_term], column, common, most)
+        return cls(order, starts, rare_places[by_term].astype(np.intp), rare_weights[by_term], column, common, most)
 
     def rare_part(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the terms that few examples contain add to the cosine with every example."""
         sizes = self.starts[terms + 1] - self.starts[terms]
         ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[terms] - ends + sizes, sizes)
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - ends + sizes, sizes)
         return np.bincount(self.places[at], np.repeat(weights, sizes) * self.weights[at], len(self.order))
 
     def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -80,35 +80,39 @@ class BlockIndex:
         """
         if not len(self.order) or not texts:
             return [(np.empty(0, int), np.empty(0)) for _ in texts]
-        cosines, wanted = np.empty((len(texts), len(self.order))), np.zeros((len(texts), self.common.shape[1]))
+        rare, wanted = np.empty((len(texts), len(self.order))), np.zeros((len(texts), self.common.shape[1]))
         for i, (terms, weights) in enumerate(texts):
             columns = self.column[terms]
             often = columns >= 0
             wanted[i, columns[often]] = weights[often]
-            cosines[i] = self.rare_part(terms[~often], weights[~often])
-        by_block = cosines.reshape(len(texts), -1, BLOCK)
-        bounds = by_block.max(axis=2) + wanted @ self.most.T + ROUNDING
-        seen = np.zeros(bounds.shape, bool)
+            rare[i] = self.rare_part(terms[~often], weights[~often])
+        by_block = rare.reshape(len(texts), -1, BLOCK)
+        narrow = wanted.astype(np.float32)
+        bounds = by_block.max(axis=2) + narrow @ self.most.T + ROUNDING
+        seen, cosines = np.zeros(bounds.shape, bool), np.empty(by_block.shape, np.float32)
 
         def compare(needed: np.ndarray) -> None:
             for block in np.flatnonzero(needed.any(axis=0)):
                 rows = np.flatnonzero(needed[:, block])
-                by_block[rows, block] += wanted[rows] @ self.common[block * BLOCK:(block + 1) * BLOCK].T
+                cosines[rows, block] = by_block[rows, block] + narrow[rows] @ self.common[block * BLOCK:(block + 1) * BLOCK].T
             seen[needed] = True
 
         best = np.argpartition(-bounds, min(FIRST, bounds.shape[1]) - 1, axis=1)[:, :FIRST]
         needed = np.zeros(bounds.shape, bool)
         np.put_along_axis(needed, best, True, axis=1)
         compare(needed)
-        first = np.take_along_axis(by_block, best[:, :, None], axis=1).reshape(len(texts), -1)
+        first = np.take_along_axis(cosines, best[:, :, None], axis=1).reshape(len(texts), -1)
         enough = np.partition(first, -k, axis=1)[:, -k] if first.shape[1] >= k else np.zeros(len(texts))
         compare(~seen & (bounds >= enough[:, None]))
         found = []
         for i in range(len(texts)):
             blocks = np.flatnonzero(seen[i])
-            near = by_block[i, blocks]
-            row, at = np.nonzero((near >= enough[i] - ROUNDING) & (near > ROUNDING))
-            examples, values = self.order[blocks[row] * BLOCK + at], np.round(near[row, at], 9)
+            about = cosines[i, blocks].ravel()
+            least = max(np.partition(about, -k)[-k] if len(about) >= k else 0.0, 0.0) - 2 * ROUNDING
+            row, at = np.divmod(np.flatnonzero(about >= least), BLOCK)
+            near = blocks[row] * BLOCK + at
+            exact = np.round(rare[i, near] + self.common[near] @ wanted[i], 9)
+            examples, values = self.order[near[exact > 0]], exact[exact > 0]
             top = np.lexsort((examples, -values))[:k]
             found.append((examples[top], values[top]))
         return found

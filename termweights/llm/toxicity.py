@@ -129,29 +129,12 @@ def read_terms(texts: Sequence[str | None], marks: list[str]) -> Terms:
         text, code = np.r_[text, np.repeat(text, last - first)], np.r_[code, mark[at]]
     size = len(words) + len(marks)
     key, count = np.unique(text * size + code, return_counts=True)
-    hashes = np.fromiter(map(term_hash, [*words, *[f"{mark}-" for mark in marks]]), np.int64, size)
+    # A marked beginning ends in a hyphen, which no word contains.
+    named = np.array([*words, *[f"{mark}-" for mark in marks]], object)
+    hashes = pd.util.hash_array(named, categorize=False).view(np.int64)
     return Terms(key // max(size, 1), key % max(size, 1), count, hashes)
 
 
-def term_hash(term: str) -> int:
-    """A signed 64-bit hash; a marked beginning ends in a hyphen, which no word contains."""
-    import xxhash
-
-    return xxhash.xxh64_intdigest(term.encode("utf-8", "surrogatepass")) - (1 << 63)
-
-
-def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and middle of the logistic curve that turns ``votes`` from 0 to 1 into probabilities of label 1.
-
-    No votes at all are taken as one example without the label, all votes as one with it.
-    """
-    votes, labels = np.r_[0.0, 1.0, votes], np.r_[0.0, 1.0, labels]
-    slope, middle = (a.ravel() for a in np.meshgrid([4.0, 8.0, 16.0, 32.0], np.linspace(0.05, 0.95, 91)))
-    against = np.where(labels == 1, -1, 1)
-    loss = np.logaddexp(0, against * slope[:, None] * (votes - middle[:, None])).mean(axis=1)
-    return slope[loss.argmin()], middle[loss.argmin()]
-
-
 def example_index(examples: dict) -> BlockIndex:
     """The index of the examples, built where it is first needed and kept there: its entries are much smaller than its blocks."""
     if "index" not in examples:
@@ -252,7 +235,7 @@ def frequencies_task(marks: list[str], terms: np.ndarray) -> Callable[[Iterator[
             for start in range(0, len(frame), GROUP):
                 found = read_terms(frame["text"].iloc[start:start + GROUP].tolist(), marks)
                 texts, at = np.bincount(found.code, minlength=len(found.hashes)), places(found.hashes, terms)
-                np.add.at(seen, at[at >= 0], texts[at >= 0])
+                seen[at[at >= 0]] += texts[at >= 0]
             seen[-1] += len(frame)
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"term": found, "n": seen[found]})
