@@ -6,9 +6,10 @@ day's changes follow from the versions that begin or end on it; texts that stay
 as they are take no part.
 
 The state folder keeps the versions, their counts and the changes found so far.
-A later call reads only rows of days after the last one applied. The versions
-are written last and mark a batch as done: what a stopped run leaves behind is
-ignored.
+A later call reads only rows that arrived after the last one applied. If they
+belong to a day that was applied in part, the changes from that day on are found
+anew and take the place of the older ones. The versions are written last and
+mark a batch as done: what a stopped run leaves behind is ignored.
 """
 
 from __future__ import annotations
@@ -37,40 +38,47 @@ def apply_new_days(landed: DataFrame, root: str) -> DataFrame:
     """Apply the days of ``landed`` that ``root`` has not seen; return all changes so far.
 
     ``(day, term, doc_id, old_f, new_f)`` has a row for each count that differs
-    between the end of a day and the end of the day before. A day must have
-    arrived whole when it is applied.
+    between the end of a day and the end of the day before.
     """
     spark = landed.sparkSession
     versions, counts, changes = (BatchLog(spark, f"{root.rstrip('/')}/{name}") for name in ("versions", "counts", "changes"))
     done = set(versions.committed())
-    last_done = F.date_from_unix_date(F.lit(max(done, default=-1)))
 
     def kept(log: BatchLog, schema: str, *more: int) -> DataFrame:
         folders = log.committed()
-        return log.read_batches(schema, {batch: folders[batch] for batch in {*done, *more}}).drop("batch_id")
+        return log.read_batches(schema, {batch: folders[batch] for batch in {*done, *more}})
 
-    rows = landed.withColumn("day", ingest_day()).where((F.col("day") > last_done) & ~is_hidden_name(base_name("file_path")))
-    batch = rows.agg(F.max(F.unix_date("day"))).first()[0]
+    def valid_changes() -> DataFrame:
+        """The changes of each batch up to the day from which a later one found them anew."""
+        starts = kept(versions, VERSIONS).groupBy("batch_id").agg(F.min("day").alias("day"))
+        later = F.min("day").over(Window.orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1))
+        found = kept(changes, CHANGES).join(F.broadcast(starts.select("batch_id", later.alias("until"))), "batch_id")
+        return found.where("until IS NULL OR day < until").drop("batch_id", "until")
+
+    arrived = F.unix_micros("ingested_at")
+    rows = landed.withColumn("day", ingest_day()).where((arrived > max(done, default=-1)) & ~is_hidden_name(base_name("file_path")))
+    batch = rows.agg(F.max(arrived)).first()[0]
     if batch is None:
-        return kept(changes, CHANGES)
+        return valid_changes()
 
-    known = kept(versions, VERSIONS)
+    known = kept(versions, VERSIONS).drop("batch_id")
     first = rows.groupBy(*VERSION).agg(F.min("ingested_at").alias("ingested_at")).join(known, VERSION, "left_anti")
     texts = rows.join(first, DELIVERY, "left_semi").select(*VERSION, base_name("file_path").alias("doc_id"), "line")
     counts.write(analyze(texts, keep=VERSION).groupBy(*VERSION, "doc_id", "term").agg(F.count("*").alias("f")), batch)
 
     fresh = first.select(*VERSION, ingest_day().alias("day"))
+    start = F.lit(fresh.agg(F.min("day")).first()[0])
     turns = lifetimes(known.union(fresh)).select(*VERSION, F.explode(F.array(
         F.struct("day", F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign"))
-    )).alias("turn")).select(*VERSION, "turn.*").where(F.col("day") > last_done)
+    )).alias("turn")).select(*VERSION, "turn.*").where(F.col("day") >= start)
     moved = (
         kept(counts, COUNTS, batch).join(turns, VERSION).groupBy("day", "term", "doc_id")
         .agg(F.sum(F.col("f") * F.col("sign")).alias("change")).where("change <> 0")
     )
-    before = kept(changes, CHANGES).groupBy("term", "doc_id").agg(F.max_by("new_f", "day").alias("base"))
+    before = valid_changes().where(F.col("day") < start).groupBy("term", "doc_id").agg(F.max_by("new_f", "day").alias("base"))
     so_far = F.sum("change").over(Window.partitionBy("term", "doc_id").orderBy("day"))
     found = moved.join(before, ["term", "doc_id"], "left").withColumn("new_f", F.coalesce("base", F.lit(0)) + so_far)
     changes.write(found.select("day", "term", "doc_id", (F.col("new_f") - F.col("change")).alias("old_f"), "new_f"), batch)
     versions.write(fresh, batch)
     done.add(batch)
-    return kept(changes, CHANGES)
+    return valid_changes()

@@ -10,7 +10,9 @@ from termweights.jobs import insight_jobs as ij
 from termweights.jobs import tables
 from termweights.operators.deliveries import ingest_day
 from termweights.operators.phrases import neighbours
+from termweights.operators.text import analyze
 from termweights.plans.daily_changes import apply_new_days
+from termweights.plans.rolling_idf import rolling_scores
 
 CASES = {
     ij.collocations: ij.COLLOCATIONS_SQL,
@@ -45,3 +47,24 @@ def test_changes_applied_in_two_runs_equal_those_of_one(spark, scratch):
     both = rows_of(apply_new_days(landed, f"{scratch}/two"))
     assert set(first) < set(both) and both == rows_of(apply_new_days(landed, f"{scratch}/one"))
     assert rows_of(apply_new_days(landed, f"{scratch}/two")) == both
+
+
+def test_a_day_that_arrives_in_parts_changes_once(spark, scratch):
+    landed = tables.landed(spark, data_dir("sf0.001"))
+    times = sorted(r[0] for r in landed.select(F.unix_micros("ingested_at")).distinct().collect())
+    days = [t // 86_400_000_000 for t in times]
+    # The middle-most arrival that is followed by another on the same day.
+    cut = min((i for i in range(len(days) - 1) if days[i] == days[i + 1]), key=lambda i: abs(i - len(days) // 2))
+    apply_new_days(landed.where(F.unix_micros("ingested_at") <= times[cut]), f"{scratch}/parts")
+    assert rows_of(apply_new_days(landed, f"{scratch}/parts")) == rows_of(apply_new_days(landed, f"{scratch}/whole"))
+
+
+def test_later_days_are_scored_with_the_saved_table(spark, scratch):
+    base = data_dir("sf0.001")
+    rows = tables.corpus_with(spark, base, "ingested_at").withColumn("day", ingest_day())
+    days = sorted(r[0] for r in rows.select("day").distinct().collect())
+    terms = analyze(rows, keep=("day",))
+    first = rows_of(rolling_scores(terms.where(F.col("day") <= F.lit(days[len(days) // 2])), f"{scratch}/rolling"))
+    whole = rows_of(ij.rolling_idf_scoring(spark, base, f"{scratch}/rolling"))
+    assert set(first) < set(whole) and whole == duck_rows(base, ij.ROLLING_IDF_SCORING_SQL)
+    assert rows_of(ij.rolling_idf_scoring(spark, base, f"{scratch}/rolling")) == whole

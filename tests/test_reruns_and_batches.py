@@ -36,6 +36,19 @@ def test_resume_never_keeps_results_of_an_earlier_corpus(spark, scratch, until):
             assert {r["doc_id"] for r in saved.select("doc_id").collect()} == {" lead.txt", "b.txt"}
 
 
+@pytest.mark.parametrize("until", ["step1", "step3_idf"])
+def test_a_stopped_rerun_leaves_nothing_of_the_older_run(spark, scratch, until):
+    out = os.path.join(scratch, "run")
+    old = terms(spark, ("old.txt", "cat dog"), ("older.txt", "cat"))
+    batch_run.full_run(old, out, top_n=9)
+    batch_run.full_run(old, out)
+    batch_run.full_run(terms(spark, ("b.txt", "bird moth")), out, until=until)
+    for table in ("term_counts", "doc_totals", "tf", "tfidf", "top_terms"):
+        assert {r["doc_id"] for r in batch_run.read_run(spark, out, table).collect()} <= {"b.txt"}
+    assert {r["term"] for r in batch_run.read_run(spark, out, "idf").collect()} <= {"bird", "moth"}
+    assert batch_run.read_run(spark, out, "top_terms", 9).count() == 3
+
+
 def test_windows_keep_rows_on_time_in_any_order(spark, scratch):
     # Made-up deliveries: the newest file comes first.
     days = [dt.datetime(2026, 10, d, 12) for d in (10, 5, 6, 5)]
