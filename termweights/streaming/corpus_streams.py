@@ -6,7 +6,8 @@ writes through a :class:`BatchLog`, so a query can be stopped at any point,
 even mid-batch, and restarted: each input row is then counted exactly once.
 
 Running totals are kept as per-batch deltas rather than in the state store;
-the current table is the sum of the committed deltas. Windowed counts are kept
+the current table is the sum of the committed deltas, which are merged into a
+snapshot every few batches. Windowed counts are kept
 the same way: a row is late by its own arrival time only, whatever order the
 batches come in, so no watermark can drop a row that was on time.
 """
@@ -71,12 +72,17 @@ def on_time(stream: DataFrame, hours: int = DAY_HOURS) -> DataFrame:
 
 # Running term counts -------------------------------------------------------
 
+def summed_counts(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("term", "doc_id").agg(F.sum("f").cast("bigint").alias("f"))
+
+
 def count_batch(run: StreamRun):
     """``foreachBatch`` handler appending one batch's term counts to the deltas log."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log = run.log(batch.sparkSession, "deltas")
         log.write(term_counts(analyze(landed_corpus(batch))), batch_id)
+        log.compact(COUNTS, summed_counts)
 
     return handle
 
@@ -87,8 +93,7 @@ def start_term_counts(stream: DataFrame, run: StreamRun, available_now: bool = T
 
 def current_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """``(term, doc_id, f)``: the running counts, summed over committed deltas."""
-    deltas = run.log(spark, "deltas").read(COUNTS)
-    return deltas.groupBy("term", "doc_id").agg(F.sum("f").cast("bigint").alias("f"))
+    return summed_counts(run.log(spark, "deltas").read(COUNTS))
 
 
 # Hourly and sliding windows ------------------------------------------------
@@ -102,11 +107,17 @@ def windowed_counts(rows: DataFrame, duration: str, slide: str | None = None) ->
     )
 
 
+def summed_windows(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "window_end", "term").agg(F.sum("n").alias("n"))
+
+
 def window_batch(run: StreamRun, duration: str, slide: str | None = None):
     """``foreachBatch`` handler appending one batch's window counts to the log."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run.log(batch.sparkSession, "windows").write(windowed_counts(batch, duration, slide), batch_id)
+        log = run.log(batch.sparkSession, "windows")
+        log.write(windowed_counts(batch, duration, slide), batch_id)
+        log.compact(HOURLY, summed_windows)
 
     return handle
 
@@ -118,8 +129,7 @@ def start_windowed(stream: DataFrame, run: StreamRun, duration: str, slide: str
 
 def current_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
     """``(window_start, window_end, term, n)``: every window's counts, summed over committed batches."""
-    counts = run.log(spark, "windows").read(HOURLY)
-    return counts.groupBy("window_start", "window_end", "term").agg(F.sum("n").alias("n"))
+    return summed_windows(run.log(spark, "windows").read(HOURLY))
 
 
 def top_window_terms(windows: DataFrame, k: int = 10) -> DataFrame:
@@ -130,11 +140,16 @@ def top_window_terms(windows: DataFrame, k: int = 10) -> DataFrame:
 
 # First sightings -------------------------------------------------------------
 
+def earliest(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("term").agg(F.min("first_seen_at").alias("first_seen_at"))
+
+
 def first_seen_batch(run: StreamRun):
     def handle(batch: DataFrame, batch_id: int) -> None:
         terms = analyze(landed_corpus(batch, keep=("ingested_at",)), keep=("ingested_at",))
-        seen = terms.groupBy("term").agg(F.min("ingested_at").alias("first_seen_at"))
-        run.log(batch.sparkSession, "first_seen").write(seen, batch_id)
+        log = run.log(batch.sparkSession, "first_seen")
+        log.write(earliest(terms.withColumnRenamed("ingested_at", "first_seen_at")), batch_id)
+        log.compact(FIRST_SEEN, earliest)
 
     return handle
 
@@ -145,8 +160,7 @@ def start_new_terms(stream: DataFrame, run: StreamRun, available_now: bool = Tru
 
 def new_terms(spark: SparkSession, run: StreamRun) -> DataFrame:
     """``(term, first_seen_at, first_day)``: when each term first arrived."""
-    seen = run.log(spark, "first_seen").read(FIRST_SEEN)
-    first = seen.groupBy("term").agg(F.min("first_seen_at").alias("first_seen_at"))
+    first = earliest(run.log(spark, "first_seen").read(FIRST_SEEN))
     return first.select("term", "first_seen_at", ingest_day("first_seen_at").alias("first_day"))
 
 
@@ -166,50 +180,53 @@ def score_batch(run: StreamRun, idf_table: DataFrame):
         spark = batch.sparkSession
         deltas = run.log(spark, "deltas")
         deltas.write(term_counts(analyze(landed_corpus(batch))), batch_id)
-        seen = deltas.read(COUNTS).where(F.col("batch_id") <= batch_id)
-        touched = seen.where(F.col("batch_id") == batch_id).select("doc_id").distinct()
-        counts = (
-            seen.join(touched, "doc_id", "left_semi")
-            .groupBy("term", "doc_id")
-            .agg(F.sum("f").cast("bigint").alias("f"))
-        )
-        run.log(spark, "scores").write(tfidf(tf(counts), idf_table), batch_id)
+        # If this batch is replayed after a snapshot took it in, all documents count as touched.
+        seen = deltas.read(COUNTS)
+        touched = seen.where(F.col("batch_id") >= batch_id).select("doc_id").distinct()
+        counts = summed_counts(seen.join(touched, "doc_id", "left_semi"))
+        scores = run.log(spark, "scores")
+        scores.write(tfidf(tf(counts), idf_table), batch_id)
+        scores.compact(SCORES, newest_scores)
+        deltas.compact(COUNTS, summed_counts)
 
     return handle
 
 
+def newest_scores(scores: DataFrame) -> DataFrame:
+    """Each document's rows from the last batch that rescored it."""
+    newest = scores.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
+    return scores.join(newest, ["doc_id", "batch_id"]).select("doc_id", "term", "tfidf")
+
+
 def start_scoring(stream: DataFrame, idf_table: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     return start_with(stream, run, score_batch(run, save_idf_once(idf_table, run)), available_now=available_now)
 
 
 def current_scores(spark: SparkSession, run: StreamRun) -> DataFrame:
     """``(doc_id, term, tfidf)``: each document's rows from the last batch that rescored it."""
-    scores = run.log(spark, "scores").read(SCORES)
-    newest = scores.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
-    return scores.join(newest, ["doc_id", "batch_id"]).select("doc_id", "term", "tfidf")
+    return newest_scores(run.log(spark, "scores").read(SCORES))
 
 
 # Current-version totals -----------------------------------------------------
 
+def current_files(arrived: DataFrame) -> DataFrame:
+    """The rows of every file's current version; a delivery that came in several batches is put together."""
+    merged = arrived.groupBy("file_path", "modified_at", "ingested_at", "doc_id").agg(F.sum("total").cast("bigint").alias("total"))
+    chosen = current_versions(merged.select("file_path", "modified_at", "ingested_at"))
+    return merged.join(chosen, ["file_path", "modified_at", "ingested_at"], "left_semi")
+
+
 def totals_batch(run: StreamRun):
-    """Upsert the batch's deliveries into the current-files table and save the new state."""
+    """Append the term totals of the batch's deliveries to the log."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = run.log(spark, "current")
-        if log.has(batch_id):
-            return
+        log = run.log(batch.sparkSession, "current")
         rows = landed_corpus(batch, keep=("file_path", "modified_at", "ingested_at"))
         arrived = line_stats(rows).groupBy("file_path", "modified_at", "ingested_at", "doc_id").agg(
             F.sum("n_terms").cast("bigint").alias("total")
         )
-        previous = log.latest(CURRENT, before=batch_id).drop("batch_id")
-        merged = previous.unionByName(arrived).groupBy(
-            "file_path", "modified_at", "ingested_at", "doc_id"
-        ).agg(F.sum("total").cast("bigint").alias("total"))
-        chosen = current_versions(merged.select("file_path", "modified_at", "ingested_at"))
-        state = merged.join(chosen, ["file_path", "modified_at", "ingested_at"], "left_semi")
-        log.write(state, batch_id)
+        log.write(arrived, batch_id)
+        log.compact(CURRENT, current_files)
 
     return handle
 
@@ -220,9 +237,9 @@ def start_current_totals(stream: DataFrame, run: StreamRun, available_now: bool
 
 def current_totals(spark: SparkSession, run: StreamRun) -> DataFrame:
     """``(doc_id, total)`` over the current version of every file, documents with terms only."""
-    state = run.log(spark, "current").latest(CURRENT)
+    files = current_files(run.log(spark, "current").read(CURRENT))
     return (
-        state.groupBy("doc_id")
+        files.groupBy("doc_id")
         .agg(F.sum("total").cast("bigint").alias("total"))
         .where(F.col("total") > 0)
     )
