@@ -10,6 +10,7 @@ from termweights.jobs import insight_jobs as ij
 from termweights.jobs import tables
 from termweights.operators.deliveries import ingest_day
 from termweights.operators.phrases import neighbours
+from termweights.operators.positions import find_phrases, save_positions
 from termweights.operators.text import analyze
 from termweights.plans.daily_changes import apply_new_days
 from termweights.plans.rolling_idf import rolling_scores
@@ -21,6 +22,7 @@ CASES = {
     ij.stopword_choice_impact: ij.STOPWORD_CHOICE_IMPACT_SQL,
     ij.daily_count_changes: ij.DAILY_COUNT_CHANGES_SQL,
     ij.rolling_idf_scoring: ij.ROLLING_IDF_SCORING_SQL,
+    ij.phrase_search: ij.PHRASE_SEARCH_SQL,
 }
 
 
@@ -68,3 +70,12 @@ def test_later_days_are_scored_with_the_saved_table(spark, scratch):
     whole = rows_of(ij.rolling_idf_scoring(spark, base, f"{scratch}/rolling"))
     assert set(first) < set(whole) and whole == duck_rows(base, ij.ROLLING_IDF_SCORING_SQL)
     assert rows_of(ij.rolling_idf_scoring(spark, base, f"{scratch}/rolling")) == whole
+
+
+def test_phrases_are_found_from_saved_positions(spark, scratch):
+    lines = ["x x X x", "To be, or not -- to be", "to\tbe", "to", "be to", None, "to be", "to be"]
+    rows = [("a" if i < 4 else "b", line) for i, line in enumerate(lines)]
+    save_positions(spark.createDataFrame(rows, "doc_id string, line string"), f"{scratch}/index")
+    search = lambda *phrases: {(r.phrase, r.doc_id): r.n for r in find_phrases(spark, f"{scratch}/index", phrases).collect()}
+    assert search("X x", "to be", "TO  be!", " ", "not to be or") == {("x x", "a"): 3, ("to be", "a"): 3, ("to be", "b"): 2}
+    assert search("to") == {("to", "a"): 4, ("to", "b"): 3} and search() == {}
