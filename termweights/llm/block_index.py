@@ -76,7 +76,7 @@ class BlockIndex:
     def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, given as terms and weights: the ``k`` examples with the largest cosine above 0, and the cosines.
 
-        Cosines are rounded to 9 places; of equal ones the earlier example comes first.
+        Cosines are rounded to 6 places; of equal ones the earlier example comes first.
         """
         if not len(self.order) or not texts:
             return [(np.empty(0, int), np.empty(0)) for _ in texts]
@@ -111,7 +111,7 @@ class BlockIndex:
             least = max(np.partition(about, -k)[-k] if len(about) >= k else 0.0, 0.0) - 2 * ROUNDING
             row, at = np.divmod(np.flatnonzero(about >= least), BLOCK)
             near = blocks[row] * BLOCK + at
-            exact = np.round(rare[i, near] + self.common[near] @ wanted[i], 9)
+            exact = np.round(rare[i, near] + self.common[near] @ wanted[i], 6)
             examples, values = self.order[near[exact > 0]], exact[exact > 0]
             top = np.lexsort((examples, -values))[:k]
             found.append((examples[top], values[top]))

@@ -77,7 +77,7 @@ def test_block_index_finds_the_same_neighbours_as_all_cosines():
     assert (index.column >= 0).any() and (index.column < 0).any()
     texts = [(np.flatnonzero(row), row[row > 0]) for row in dense[::7]] + [(np.empty(0, int), np.empty(0))]
     for (terms, weights), (examples, found) in zip(texts, index.nearest(texts, 10)):
-        cosines = np.round(dense[:, terms] @ weights, 9)
+        cosines = np.round(dense[:, terms] @ weights, 6)
         want = [i for i in np.lexsort((np.arange(700), -cosines))[:10] if cosines[i] > 0]
         assert examples.tolist() == want and np.allclose(found, cosines[want])
     assert BlockIndex.build(*np.nonzero(np.zeros((0, 3))), np.empty(0), 0, 3).nearest(texts[:1], 10)[0][0].size == 0
