@@ -37,6 +37,8 @@ SHORTEST, LONGEST = 3, 8
 NEIGHBOURS = 20
 #: Examples that are judged by the others to turn votes into probabilities.
 JUDGED = 2_000
+#: A toxic text that passes counts as much as this many others that are rejected.
+MISSED = 3.0
 #: Texts that are compared with the examples together.
 GROUP = 200
 ERROR = 0.01
@@ -141,9 +143,9 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     No votes at all are taken as one example without the label, all votes as one with it.
     """
     votes, labels = np.r_[0.0, 1.0, votes], np.r_[0.0, 1.0, labels]
-    slope, middle = (a.ravel() for a in np.meshgrid([4.0, 8.0, 16.0, 32.0], np.linspace(0.05, 0.95, 91)))
+    slope, middle = (a.ravel() for a in np.meshgrid([4.0, 8.0, 16.0, 32.0, 64.0], np.linspace(0.05, 0.95, 181)))
     against = np.where(labels == 1, -1, 1)
-    loss = np.logaddexp(0, against * slope[:, None] * (votes - middle[:, None])).mean(axis=1)
+    loss = np.logaddexp(0, against * slope[:, None] * (votes - middle[:, None])) @ np.where(labels == 1, MISSED, 1.0)
     return slope[loss.argmin()], middle[loss.argmin()]
 
 
