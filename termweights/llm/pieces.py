@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from termweights.llm.words import code_words, spread
 SPACE = "▁"
 CHUNK = re.compile(r" *[^ ]+| +\Z")
 LONG = 64
+#: Bytes of text segmented together; the work on them takes some sixty times as much memory.
+PORTION = 2_000_000
 NONE = np.int64(1 << 62)
 MASK = (1 << 64) - 1
 
@@ -231,21 +234,31 @@ class PieceModel:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` (texts in the third column) in parts that begin a new one after ``size`` bytes of text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
+        start, held = 0, 0
+        for at, length in enumerate(lengths.tolist()):
+            if at > start and held + length > size:
+                yield batch.slice(start, at - start)
+                start, held = at, 0
+            held += length
+        if start < len(lengths):
+            yield batch.slice(start)
+
+
 def encode_task(model: PieceModel, seed: int, rate: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Arrow batches of ``(doc_id, key, text)`` to ``(doc_id, ids, restored)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text or "" for text in batch.column(2).to_pylist()]
-            coded = model.encode(texts, batch.column(1).to_numpy(zero_copy_only=False), seed, rate)
+        for part in portions(batches):
+            texts = [text or "" for text in part.column(2).to_pylist()]
+            coded = model.encode(texts, part.column(1).to_numpy(zero_copy_only=False), seed, rate)
             restored = [model.decode(ids.tolist()) == text for text, ids in zip(texts, coded)]
-            for at in range(0, len(texts), 500):
-                part = coded[at:at + 500]
-                offsets = pa.array(np.r_[0, np.cumsum([len(ids) for ids in part])].astype(np.int32))
-                ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(part).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, 500), ids, pa.array(restored[at:at + 500])], ["doc_id", "ids", "restored"]
-                )
+            offsets = pa.array(np.r_[0, np.cumsum([len(ids) for ids in coded])].astype(np.int32))
+            ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(coded).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(restored)], ["doc_id", "ids", "restored"])
 
     return run
 

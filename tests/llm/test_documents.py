@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termweights.llm import exact_dedup, packing, pieces, quality_rules, simhash, tokens
@@ -199,6 +200,13 @@ def test_every_occurrence_of_a_word_drops_its_own_merges():
     assert len(ways) > 8 and ids[0].tolist() != ids[1].tolist()
 
 
+def test_texts_are_taken_in_portions():
+    texts = ["é" * 3, None, "", "b" * 50, "c", "d" * 9, "e"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(range(7)), pa.array(texts)], ["doc_id", "key", "text"])
+    parts = [part.column(2).to_pylist() for part in pieces.portions(iter([batch, batch.slice(0, 0), batch.slice(4)]), 10)]
+    assert parts == [["ééé", None, ""], ["b" * 50], ["c", "d" * 9], ["e"], ["c", "d" * 9], ["e"]]
+
+
 def test_sentence_pieces_decode_whatever_was_dropped(docs, none):
     import sentencepiece
 
