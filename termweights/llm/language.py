@@ -25,6 +25,7 @@ from termweights.llm.words import code_words
 
 ORDER = 5
 EXAMPLES = 400
+PARTS = 256
 UNKNOWN = "und"
 MEMORY = 500_000
 
@@ -144,12 +145,13 @@ def fit(docs: DataFrame, examples: int = EXAMPLES) -> LanguageModel:
     of their id, so the trees stay small whatever the corpus. Rows with a null
     language or text are ignored.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = parked(
-        docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= examples).drop("place"),
-        "language-examples",
-    )
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    # First within parts of a language, so that no task ranks what all tasks send of a common one.
+    for group in (["lang", F.pmod(F.hash("doc_id"), F.lit(PARTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= examples).drop("place")
+    chosen = parked(chosen, "language-examples")
     rows = docs.select("doc_id", "lang", "text").where("text IS NOT NULL").join(chosen.distinct(), ["doc_id", "lang"])
     counts = rows.select("lang", "text").mapInPandas(count_grams, "lang string, gram binary, n long")
     often = (F.col("n") > 1) | (F.octet_length("gram") <= 2)
