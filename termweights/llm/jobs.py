@@ -30,9 +30,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest ``doc_id`` linked to it by near copies."""
     docs = table(spark, folder, "documents")
     prints = parked(docs.select("doc_id", simhash.fingerprints()(F.col("text")).alias("fingerprint")), "document-prints")
-    grouped = simhash.near_duplicates(prints)
-    named = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(named, "group").select("doc_id", simhash.as_hex("fingerprint").alias("fingerprint"), "component_id")
+    # Groups are named by their distinct fingerprints, so that copies don't meet in one task.
+    grouped = simhash.near_duplicates(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    named = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    components = grouped.join(named, "group").select("fingerprint", "component_id")
+    return prints.join(components, "fingerprint").select("doc_id", simhash.as_hex("fingerprint").alias("fingerprint"), "component_id")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

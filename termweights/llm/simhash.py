@@ -181,7 +181,7 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int
         "fingerprinted-documents",
     )
     order = F.struct(F.col("row.doc_id").isNull().alias("last"), F.col("row.doc_id").alias("doc_id"), "locator")
-    grouped = near_duplicates(landed.select("fingerprint", "locator", order.alias("order")), distance)
-    kept = grouped.groupBy("group").agg(F.min("order").alias("first"))
-    dropped = grouped.join(kept, "group").where(F.col("locator") != F.col("first.locator")).select("locator")
-    return landed.join(dropped, "locator", "left_anti").select("row.*")
+    # Only the first row of each fingerprint can be the first of its group.
+    firsts = landed.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    kept = near_duplicates(firsts, distance).groupBy("group").agg(F.min("first").alias("first")).select("first.locator")
+    return landed.join(kept, "locator", "left_semi").select("row.*")
