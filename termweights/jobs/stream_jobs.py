@@ -14,18 +14,21 @@ from termweights.jobs.oracle import BASE_NAME_SQL, CORPUS_CTES, STOPWORDS_SQL
 from termweights.session import fresh_dir
 from termweights.streaming import corpus_streams as cs
 
-LANDED = "corpus_lines.parquet"
-
 
 def stream_run(spark: SparkSession, name: str) -> cs.StreamRun:
     root = fresh_dir(spark, name)
     return cs.StreamRun(out=f"{root}/out", checkpoint=f"{root}/checkpoint")
 
 
+def arriving_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The landed table as a stream. The braces match its name whether it is one file or a folder of files."""
+    return cs.landed_stream(spark, f"{base.rstrip('/')}/{{corpus_lines.parquet}}")
+
+
 def stream_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """``(term, doc_id, f)``: running term counts kept by a streaming query."""
     run = stream_run(spark, "stream_term_counts")
-    cs.drain(cs.start_term_counts(cs.landed_stream(spark, base, LANDED), run))
+    cs.drain(cs.start_term_counts(arriving_lines(spark, base), run))
     return cs.current_counts(spark, run)
 
 
@@ -35,7 +38,7 @@ STREAM_TERM_COUNTS_SQL = CORPUS_CTES + "SELECT term, doc_id, f FROM counts"
 def stream_hourly_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """``(window_start, window_end, term, n)`` per hour of modification, late rows dropped."""
     run = stream_run(spark, "stream_hourly_term_counts")
-    cs.drain(cs.start_windowed(cs.landed_stream(spark, base, LANDED), run, "1 hour"))
+    cs.drain(cs.start_windowed(arriving_lines(spark, base), run, "1 hour"))
     return cs.current_windows(spark, run)
 
 
@@ -60,7 +63,7 @@ FROM terms GROUP BY 1, 2, 3"""
 def stream_sliding_top_terms(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """``(window_start, rank, term, n)``: top terms of 24-hour windows sliding every 6 hours."""
     run = stream_run(spark, "stream_sliding_top_terms")
-    cs.drain(cs.start_windowed(cs.landed_stream(spark, base, LANDED), run, "24 hours", "6 hours"))
+    cs.drain(cs.start_windowed(arriving_lines(spark, base), run, "24 hours", "6 hours"))
     return cs.top_window_terms(cs.current_windows(spark, run), k)
 
 
@@ -78,7 +81,7 @@ FROM per QUALIFY rank <= 10"""
 def stream_new_terms(spark: SparkSession, base: str) -> DataFrame:
     """``(term, first_seen_at, first_day)``: when each term was first seen in the stream."""
     run = stream_run(spark, "stream_new_terms")
-    cs.drain(cs.start_new_terms(cs.landed_stream(spark, base, LANDED), run))
+    cs.drain(cs.start_new_terms(arriving_lines(spark, base), run))
     return cs.new_terms(spark, run)
 
 
@@ -98,7 +101,7 @@ def stream_score_with_saved_idf(spark: SparkSession, base: str) -> DataFrame:
     """``(doc_id, term, tfidf)`` kept current as lines arrive, scored with the latest saved idf."""
     run = stream_run(spark, "stream_score_with_saved_idf")
     idf_table = saved_jobs.latest_saved_idf(saved_jobs.saved_lines(spark, base))
-    cs.drain(cs.start_scoring(cs.landed_stream(spark, base, LANDED), idf_table, run))
+    cs.drain(cs.start_scoring(arriving_lines(spark, base), idf_table, run))
     return cs.current_scores(spark, run)
 
 
@@ -108,7 +111,7 @@ STREAM_SCORE_WITH_SAVED_IDF_SQL = saved_jobs.SCORE_WITH_SAVED_IDF_SQL
 def stream_current_doc_totals(spark: SparkSession, base: str) -> DataFrame:
     """``(doc_id, total)`` over the current version of each file, upserted as versions arrive."""
     run = stream_run(spark, "stream_current_doc_totals")
-    cs.drain(cs.start_current_totals(cs.landed_stream(spark, base, LANDED), run))
+    cs.drain(cs.start_current_totals(arriving_lines(spark, base), run))
     return cs.current_totals(spark, run)
 
 

@@ -25,3 +25,11 @@ def test_stream_matches_sql(spark, folder, name, job, sql):
     want = duck_rows(base, sql)
     assert len(have) == len(want)
     assert have == want
+
+
+@pytest.mark.parametrize("name", ["stream_current_doc_totals"])
+def test_table_may_be_a_folder_of_files(spark, scratch, name):
+    base, job = data_dir("sf0.001"), {c[0]: c[1] for c in CASES}[name]
+    for table in ("corpus_lines", "stage_lines"):
+        spark.read.parquet(f"{base}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert rows_of(job(spark, scratch)) == rows_of(job(spark, base))
