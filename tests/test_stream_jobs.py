@@ -27,7 +27,10 @@ def test_stream_matches_sql(spark, folder, name, job, sql):
     assert have == want
 
 
-@pytest.mark.parametrize("name", ["stream_current_doc_totals", "stream_hourly_term_counts", "stream_new_terms"])
+@pytest.mark.parametrize("name", [
+    "stream_current_doc_totals", "stream_hourly_term_counts", "stream_new_terms",
+    "stream_score_with_saved_idf",
+])
 def test_table_may_be_a_folder_of_files(spark, scratch, name):
     base, job = data_dir("sf0.001"), {c[0]: c[1] for c in CASES}[name]
     for table in ("corpus_lines", "stage_lines"):
