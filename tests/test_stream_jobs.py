@@ -29,7 +29,7 @@ def test_stream_matches_sql(spark, folder, name, job, sql):
 
 @pytest.mark.parametrize("name", [
     "stream_current_doc_totals", "stream_hourly_term_counts", "stream_new_terms",
-    "stream_score_with_saved_idf", "stream_sliding_top_terms",
+    "stream_score_with_saved_idf", "stream_sliding_top_terms", "stream_term_counts",
 ])
 def test_table_may_be_a_folder_of_files(spark, scratch, name):
     base, job = data_dir("sf0.001"), {c[0]: c[1] for c in CASES}[name]
