@@ -23,6 +23,18 @@ FIRST = 4
 ROUNDING = 1e-5
 
 
+def two_heaviest(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of each row's largest and second largest value, found without sorting a copy of ``rows``."""
+    if rows.shape[1] < 2 or not len(rows):
+        return np.zeros(len(rows), int), np.zeros(len(rows), int)
+    at, first = np.arange(len(rows)), rows.argmax(axis=1)
+    largest = rows[at, first]
+    rows[at, first] = -np.inf
+    second = rows.argmax(axis=1)
+    rows[at, first] = largest
+    return first, second
+
+
 @dataclass
 class BlockIndex:
     """The unit vectors of ``size`` examples by term.
@@ -52,19 +64,20 @@ class BlockIndex:
         dense = np.zeros((size, column.max(initial=-1) + 1), np.float32)
         dense[examples[often], column[terms[often]]] = weights[often]
         # Texts on one subject, or in one language, share their heaviest common terms.
-        heaviest = np.argsort(-dense, axis=1, kind="stable")[:, :2] if dense.shape[1] > 1 else np.zeros((size, 2), int)
+        heaviest = two_heaviest(dense)
         blocks = -(-size // BLOCK)
         order = np.full(blocks * BLOCK, -1)
-        order[:size] = np.lexsort((heaviest[:, 1], heaviest[:, 0]))
+        order[:size] = np.lexsort(heaviest[::-1])
         place = np.empty(size, np.int32)
         place[order[:size]] = np.arange(size)
         common = np.zeros((len(order), dense.shape[1]), np.float32)
         common[:size] = dense[order[:size]]
+        del dense
         rare_terms, rare_places, rare_weights = terms[~often], place[examples[~often]], weights[~often]
         by_term = np.argsort(rare_terms, kind="stable")
         starts = np.r_[0, np.cumsum(np.bincount(rare_terms, minlength=n_terms))]
         most = common.reshape(blocks, BLOCK, -1).max(axis=1) if blocks else np.zeros((0, 0))
-        return cls(order, starts, rare_places[by_term].astype(np.intp), rare_weights[by_term], column, common, most)
+        return cls(order, starts, rare_places[by_term], rare_weights[by_term], column, common, most)
 
     def rare_part(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the terms that few examples contain add to the cosine with every example."""

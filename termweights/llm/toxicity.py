@@ -152,9 +152,8 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def example_index(examples: dict) -> BlockIndex:
     """The index of the examples, built where it is first needed and kept there: its entries are much smaller than its blocks."""
     if "index" not in examples:
-        terms = np.repeat(np.arange(len(examples["terms"])), np.diff(examples["starts"]))
-        weights = examples["weights"].astype(float)
-        examples["index"] = BlockIndex.build(examples["examples"].astype(int), terms, weights, len(examples["ids"]), len(examples["terms"]))
+        terms = np.repeat(np.arange(len(examples["terms"]), dtype=np.int32), np.diff(examples["starts"]))
+        examples["index"] = BlockIndex.build(examples["examples"], terms, examples["weights"], len(examples["ids"]), len(examples["terms"]))
     return examples["index"]
 
 

@@ -225,3 +225,14 @@ def test_conversations_share_first_turns_and_come_back(spark):
         assert found[conv_id].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
         assert found[conv_id].n_turns == len(turns) and found[conv_id].loss_chars == len(learned)
     assert chat.digests(chat.build_tree(spark.createDataFrame([], shape), tokenizer_path()), tokenizer_path()).count() == 0
+
+
+def test_two_heaviest_columns_are_those_of_a_stable_sort():
+    import numpy as np
+
+    from termweights.llm.block_index import two_heaviest
+
+    rows = np.random.default_rng(3).integers(0, 4, (200, 6)).astype(np.float32)
+    before = rows.copy()
+    assert np.array_equal(np.stack(two_heaviest(rows), axis=1), np.argsort(-before, axis=1, kind="stable")[:, :2])
+    assert np.array_equal(rows, before)
