@@ -58,3 +58,10 @@ def test_saved_idf_scores_a_corpus_and_spares_its_neighbours(spark, scratch):
 def test_rebuilding_runs_without_any_line(spark, scratch):
     lines = spark.createDataFrame([], "path string, line_no bigint, line string")
     assert saved_stages.rebuild(lines, scratch).count() == 0
+
+
+@pytest.mark.parametrize("job", [rj.tfidf_full_run], ids=lambda job: job.__name__)
+def test_saved_tables_are_compressed(spark, scratch, job):
+    job(spark, data_dir("sf0.001"), out=scratch)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(scratch).select("path").collect()
+    assert files and all(file["path"].endswith(".txt.gz") for file in files)
