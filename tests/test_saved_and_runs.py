@@ -60,7 +60,7 @@ def test_rebuilding_runs_without_any_line(spark, scratch):
     assert saved_stages.rebuild(lines, scratch).count() == 0
 
 
-@pytest.mark.parametrize("job", [rj.tfidf_full_run, rj.rerun_into_same_folder], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [rj.tfidf_full_run, rj.rerun_into_same_folder, rj.export_tfidf_tsv], ids=lambda job: job.__name__)
 def test_saved_tables_are_compressed(spark, scratch, job):
     job(spark, data_dir("sf0.001"), out=scratch)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(scratch).select("path").collect()
