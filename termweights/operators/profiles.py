@@ -200,8 +200,10 @@ def idf_per_folder(folder_terms: DataFrame) -> DataFrame:
 
     ``folder_terms`` holds ``(folder, doc_id, term)``. The folder simply joins
     the document id in every key, so all folders share the same shuffles.
+    Rows without a folder belong to none; leaving them out first, as the last
+    join would, lets the number of documents come from the shuffle of the counts.
     """
-    keyed = folder_terms.select(F.struct("folder", "doc_id").alias("key"), "term")
+    keyed = folder_terms.where(F.col("folder").isNotNull()).select(F.struct("folder", "doc_id").alias("key"), "term")
     counts = term_counts(keyed.withColumnRenamed("key", "doc_id"))
     tf_table = tf(counts).select(F.col("doc_id.folder").alias("folder"), "term", "tf")
     n_docs = (

@@ -72,3 +72,13 @@ def test_posting_blocks_cover_each_posting_once(spark, folder, block_length):
         assert {b.df for b in blocks} == {df}
         assert sorted(i for b in blocks for i in b.doc_ids) == ids
         assert len({(b.bucket, b.piece) for b in blocks}) == len(blocks)
+
+
+def test_idf_per_folder_splits_the_text_once(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        plan = cj.idf_per_folder_corpus(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Generate explode") == 1
