@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, duck_rows, rows_of
 from termweights.jobs import insight_jobs as ij
 from termweights.jobs import tables
+from termweights.operators import summaries
 from termweights.operators.deliveries import ingest_day
 from termweights.operators.phrases import neighbours
 from termweights.operators.positions import find_phrases, save_positions
@@ -79,3 +80,12 @@ def test_phrases_are_found_from_saved_positions(spark, scratch):
     search = lambda *phrases: {(r.phrase, r.doc_id): r.n for r in find_phrases(spark, f"{scratch}/index", phrases).collect()}
     assert search("X x", "to be", "TO  be!", " ", "not to be or") == {("x x", "a"): 3, ("to be", "a"): 3, ("to be", "b"): 2}
     assert search("to") == {("to", "a"): 4, ("to", "b"): 3} and search() == {}
+
+
+def test_lines_of_a_long_document_are_scored_in_parts(spark, scratch, monkeypatch):
+    base = data_dir("sf0.001")
+    summaries.save_lines(tables.corpus(spark, base), f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    monkeypatch.setattr(summaries, "PART_TERMS", 50)
+    assert lines.agg(F.max("total")).first()[0] > 200
+    assert rows_of(summaries.key_lines(lines, scratch)) == duck_rows(base, ij.KEY_LINES_PER_DOCUMENT_SQL)
