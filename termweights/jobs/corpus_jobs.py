@@ -50,7 +50,7 @@ TERM_COUNTS_SQL = CORPUS_CTES + "SELECT term, doc_id, f FROM counts"
 
 def doc_totals(spark: SparkSession, base: str) -> DataFrame:
     """``(doc_id, total)`` for documents that keep at least one term."""
-    return tables.weights(spark, base).totals
+    return tables.totals(spark, base)
 
 
 DOC_TOTALS_SQL = CORPUS_CTES + "SELECT doc_id, total FROM totals"
@@ -58,7 +58,7 @@ DOC_TOTALS_SQL = CORPUS_CTES + "SELECT doc_id, total FROM totals"
 
 def corpus_size(spark: SparkSession, base: str) -> DataFrame:
     """One row ``(n_docs)``: N, the documents with at least one term."""
-    return tables.weights(spark, base).size
+    return weights.corpus_size(tables.totals(spark, base))
 
 
 CORPUS_SIZE_SQL = CORPUS_CTES + "SELECT n_docs FROM size"

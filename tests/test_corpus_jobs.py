@@ -82,3 +82,9 @@ def test_idf_per_folder_splits_the_text_once(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert plan.count("Generate explode") == 1
+
+
+@pytest.mark.parametrize("job", [cj.doc_totals, cj.corpus_size], ids=lambda job: job.__name__)
+def test_totals_are_added_up_without_counting_each_term(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(doc_id" in plan and "hashpartitioning(term" not in plan
