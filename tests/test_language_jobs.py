@@ -67,6 +67,28 @@ def test_passages_of_repetitive_texts(spark, scratch):
     assert shared_passages(docs.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_only_stretches_that_documents_share_are_compared(spark, scratch):
+    rng = np.random.default_rng(5)
+    # Made-up texts: two of them quote the same 40 words, and one has 50 copies.
+    texts = [list(rng.choice(5000, size=400).astype(str)) for _ in range(30)]
+    texts[7][100:140] = texts[3][20:60]
+    texts = {i: " ".join(words) for i, words in enumerate(texts)}
+    texts |= {100 + i: texts[5] for i in range(50)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = sorted(tuple(r) for r in shared_passages(docs, scratch).collect())
+    copies = [5, *range(100, 150)]
+    assert got == sorted([(3, 7, 21, 101, 40), *((a, b, 1, 1, 400) for a, b in itertools.combinations(copies, 2))])
+    # Copies meet through one of them: its first and last words, and those of the quotation in both texts.
+    assert spark.read.parquet(f"{scratch}/boundaries").count() == 6
+
+
+def test_repeated_rows_repeat_their_passages(spark, scratch):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[10:50])), (3, " ".join(words[10:50]))]
+    got = shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), scratch)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2, 11, 1, 40)] * 2 + [(1, 3, 11, 1, 40)] * 2 + [(2, 3, 1, 1, 40)]
+
+
 def best_labels(uses: list[int], words: list[int]) -> list[tuple[int, int, float]]:
     """The bursts of the cheapest labelling, found by a table of all days and both states."""
     p = sum(uses) / sum(words)
